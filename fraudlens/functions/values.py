@@ -93,7 +93,7 @@ def month_text_start(c: str | Column) -> Column:
     t = F.btrim(_col(c), F.lit(_WHITESPACE))
     return F.when(
         t.rlike(r"^(0?[1-9]|1[0-2])/[0-9]{4}$"),
-        F.try_to_date(F.concat(F.lit("1/"), t), F.lit("d/M/yyyy")),
+        F.try_to_date(F.concat(F.lit("1/"), t), "d/M/yyyy"),
     )
 
 
@@ -122,3 +122,22 @@ def mean_money(total: str | Column, count: str | Column) -> Column:
     cents = (_col(total) * F.lit(100)).cast("decimal(38,0)")
     n = _col(count).cast("decimal(38,0)")
     return F.when(n > 0, (_half_up_quotient(cents, n) / F.lit(100)).cast("double"))
+
+
+def wall_seconds(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-free timestamp,
+    counted in wall time, so no session time zone or daylight-saving rule
+    shifts it."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, _col(ts).cast("timestamp_ntz"))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from one zone-free timestamp to another."""
+    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("long")
+
+
+def days_between(start: str | Column, end: str | Column) -> Column:
+    """Whole days from one zone-free timestamp to another, truncated toward
+    zero (negative when end is earlier)."""
+    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("long")

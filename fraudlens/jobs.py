@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import amounts, reports
-from fraudlens.sources.tables import read_table
+from fraudlens.plans import activity, amounts, card_features, quality, reports
+from fraudlens.sources.tables import RAW_TABLES, read_table
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -135,3 +135,117 @@ def amount_by_label(spark: SparkSession, root: str) -> DataFrame:
 def amount_by_label_exact(spark: SparkSession, root: str) -> DataFrame:
     """Amount profile per flag with the exact lower median."""
     return amounts.amount_by_label_exact(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+# Data quality.
+
+
+def label_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled, unlabelled and orphan id counts with the coverage rate."""
+    return quality.label_coverage(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Ids delivered more than once and whether their copies agree."""
+    return quality.duplicate_transactions(*_t(spark, root, "transactions"))
+
+
+def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction id."""
+    return quality.dedupe_transactions(*_t(spark, root, "transactions"))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions dated over a week before earlier arrivals."""
+    return quality.late_arrivals(*_t(spark, root, "transactions"))
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with disagreeing or unreadable labels."""
+    return quality.label_conflicts(*_t(spark, root, "fraud_labels"))
+
+
+def orphan_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled ids that match no transaction."""
+    return quality.orphan_labels(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+def unknown_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Card ids missing from the card table, with their activity."""
+    return quality.unknown_cards(*_t(spark, root, "transactions", "cards"))
+
+
+def unknown_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Category codes missing from the category table."""
+    return quality.unknown_categories(*_t(spark, root, "transactions", "mcc_codes"))
+
+
+def card_expiry_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Charges after a card's expiry or before its account opened."""
+    return quality.card_expiry_violations(*_t(spark, root, "transactions", "cards"))
+
+
+def profile_raw_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls, distinct values and text lengths of every raw column."""
+    return quality.profile_raw_columns({n: read_table(spark, root, n) for n in RAW_TABLES})
+
+
+# Card behaviour features.
+
+
+def card_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Each charge's card activity in the preceding 24 hours."""
+    return card_features.card_velocity(*_t(spark, root, "transactions"))
+
+
+def card_time_since_previous(spark: SparkSession, root: str) -> DataFrame:
+    """Each charge's previous charge on the card and the gap in seconds."""
+    return card_features.card_time_since_previous(*_t(spark, root, "transactions"))
+
+
+def card_amount_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Standard score of each amount against the card's previous 30 charges."""
+    return card_features.card_amount_deviation(*_t(spark, root, "transactions"))
+
+
+def card_new_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each charge is the card's first at that merchant."""
+    return card_features.card_new_merchant(*_t(spark, root, "transactions"))
+
+
+def refund_purchase_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each refund with the latest earlier purchase it refunds."""
+    return card_features.refund_purchase_match(*_t(spark, root, "transactions"))
+
+
+def card_fraud_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive fraud-labelled charges on a card."""
+    return card_features.card_fraud_streaks(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+# Activity summaries.
+
+
+def client_monthly_running_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per holder and month, net spend and its running total."""
+    return activity.client_monthly_running_spend(*_t(spark, root, "transactions"))
+
+
+def client_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per holder totals, active period and distinct cards and merchants."""
+    return activity.client_spend_summary(*_t(spark, root, "transactions"))
+
+
+def card_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per card span, active days, net amount and fraud count."""
+    return activity.card_activity_summary(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+def merchant_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant first and last charge, count and distinct cards."""
+    return activity.merchant_first_last_seen(*_t(spark, root, "transactions"))
+
+
+def top_merchants_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 busiest merchants with net amount and rank."""
+    return activity.top_merchants_by_volume(*_t(spark, root, "transactions"))

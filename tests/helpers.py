@@ -24,6 +24,8 @@ def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, float):
+        return round(v, 6)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     if isinstance(v, list):

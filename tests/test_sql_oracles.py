@@ -23,5 +23,5 @@ def test_matches_sql(spark, data_root, name, folder_name):
     got_cols, got = spark_rows(getattr(jobs, name)(spark, folder))
     assert got_cols == want_cols
     assert len(got) == len(want)
-    ordered = "ORDER BY" in sql.upper().split("FROM")[-1] or "LIMIT" in sql.upper()
+    ordered = "ORDER BY" in sql.upper().rsplit(")", 1)[-1]
     assert same_rows(got, want, ordered=ordered), (got[:5], want[:5])
