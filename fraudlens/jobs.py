@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import activity, amounts, card_features, quality, reports
-from fraudlens.sources.tables import RAW_TABLES, read_table
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from fraudlens.plans import activity, amounts, card_features, gate, layout, quality, refresh, reports
+from fraudlens.session import work_dir
+from fraudlens.sources.tables import RAW_TABLES, REFRESH_TABLES, read_table, table_path
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -249,3 +254,81 @@ def merchant_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
 def top_merchants_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """The 100 busiest merchants with net amount and rank."""
     return activity.top_merchants_by_volume(*_t(spark, root, "transactions"))
+
+
+# Quality gate, curated layout and warehouse loads.
+
+
+def fraud_rate_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Overall fraud rate with the gate verdict; fails outside 0.10-0.20 percent."""
+    return gate.fraud_rate_gate(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+def _curated(spark: SparkSession, root: str) -> DataFrame:
+    table = work_dir(spark, "transactions_curated")
+    return spark.read.parquet(layout.build_curated(spark, read_table(spark, root, "transactions"), table))
+
+
+def build_curated_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Build the day-partitioned, clustered curated table and return its rows."""
+    return _curated(spark, root)
+
+
+def date_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    """All-history range read of the curated table (no bounds given)."""
+    return layout.read_range(_curated(spark, root))
+
+
+def curated_matches_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Multiset check that the curated table holds exactly the raw rows."""
+    return layout.curated_matches_raw(read_table(spark, root, "transactions"), _curated(spark, root))
+
+
+def _last_year(txns: DataFrame) -> int:
+    return txns.agg(F.max(F.year("date")).alias("y")).first()["y"]
+
+
+def scan_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes a one-year query opens on raw against curated rows;
+    the year is the latest calendar year in the data."""
+    raw_path = table_path(root, "transactions")
+    table = work_dir(spark, "transactions_curated")
+    txns = read_table(spark, root, "transactions")
+    curated_path = layout.build_curated(spark, txns, table)
+    year = _last_year(txns)
+    return layout.scan_footprint(spark, raw_path, curated_path, date(year, 1, 1), date(year + 1, 1, 1))
+
+
+def incremental_day_load(spark: SparkSession, root: str) -> DataFrame:
+    """Build the curated table, then reload the days of the latest month."""
+    txns = read_table(spark, root, "transactions")
+    table = work_dir(spark, "transactions_curated")
+    path = layout.build_curated(spark, txns, table)
+    last = txns.agg(F.max(F.to_date("date")).alias("d")).first()["d"]
+    start = date(last.year, last.month, 1)
+    end = date.fromordinal(last.toordinal() + 1)
+    return layout.incremental_day_load(spark, txns, path, start, end)
+
+
+def publish_curated_version(spark: SparkSession, root: str) -> DataFrame:
+    """Stage, gate and publish a curated version."""
+    table = work_dir(spark, "transactions_curated")
+    return layout.publish_curated_version(spark, *_t(spark, root, "transactions", "fraud_labels"), table)
+
+
+def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the five raw inputs into a warehouse, reporting rows loaded."""
+    manifest = [(table_path(root, n), n) for n in REFRESH_TABLES]
+    return refresh.load_raw_tables(spark, manifest, work_dir(spark, "warehouse"))
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh: load, curate and gate."""
+    return refresh.refresh_warehouse(spark, root, work_dir(spark, "warehouse"))
+
+
+def run_fraud_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the seven core reports as tables from one shared label join."""
+    return refresh.run_fraud_reports(
+        spark, *_t(spark, root, "transactions", "fraud_labels", "cards", "mcc_codes"), work_dir(spark, "warehouse")
+    )

@@ -42,14 +42,23 @@ def label_counts(labels: DataFrame) -> DataFrame:
     )
 
 
-def labelled_rows(txns: DataFrame, labels: DataFrame, columns: Sequence[str | Column] = ()) -> DataFrame:
+COUNT_COLUMNS = ("label_rows", "fraud_rows", "legit_rows", "unknown_rows")
+
+
+def labelled_rows(txns: DataFrame, labels: DataFrame | None, columns: Sequence[str | Column] = ()) -> DataFrame:
     """Transactions that have labels, one row per transaction row.
 
     Keeps the requested transaction columns and adds label_rows, fraud_rows,
     legit_rows and unknown_rows: the multiplicity of each row in the
     transactions-times-labels product and how it splits by flag.
+
+    With ``labels`` None, ``txns`` is taken as already labelled (a stored
+    result of this function with the needed columns), so several reports can
+    share one join.
     """
     wanted = [F.col(c) if isinstance(c, str) else c for c in columns]
+    if labels is None:
+        return txns.select(F.col("id"), *wanted, *COUNT_COLUMNS)
     facts = txns.select(F.col("id"), *wanted)
     counts = label_counts(labels)
     return facts.join(counts, facts["id"] == counts["transaction_id"], "inner").drop("transaction_id")
