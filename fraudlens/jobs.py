@@ -15,8 +15,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from fraudlens.plans import activity, amounts, card_features, gate, layout, quality, refresh, reports
+from fraudlens.plans import activity, amounts, card_features, cleaning, gate, label_updates, layout, quality, refresh, reports
 from fraudlens.session import work_dir
+from fraudlens.sources import warehouse
 from fraudlens.sources.tables import RAW_TABLES, REFRESH_TABLES, read_table, table_path
 
 
@@ -332,3 +333,66 @@ def run_fraud_reports(spark: SparkSession, root: str) -> DataFrame:
     return refresh.run_fraud_reports(
         spark, *_t(spark, root, "transactions", "fraud_labels", "cards", "mcc_codes"), work_dir(spark, "warehouse")
     )
+
+
+# Label deliveries.
+
+
+def flatten_label_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Typed label rows of the JSON deliveries; invalid payloads are written
+    to a quarantine table in the work folder."""
+    entries, quarantine = label_updates.flatten_label_updates(read_table(spark, root, "label_updates"))
+    quarantine.write.parquet(f"{work_dir(spark, 'label_updates_quarantine')}")
+    return entries
+
+
+def merge_label_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Current label per transaction after applying deliveries, written as a
+    new version of the merged label table."""
+    labels, updates = _t(spark, root, "fraud_labels", "label_updates")
+    entries, _ = label_updates.flatten_label_updates(updates)
+    merged = label_updates.merge_label_updates(labels, entries)
+    table = work_dir(spark, "labels_current")
+    path, _ = warehouse.replace_table(spark, table, lambda p: merged.write.parquet(p))
+    return spark.read.parquet(path)
+
+
+def label_update_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery batch, matched entries and days from charge to delivery."""
+    return label_updates.label_update_latency(*_t(spark, root, "label_updates", "transactions"))
+
+
+# Typing and enrichment.
+
+
+def clean_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Write cleaned copies of the money columns and count rejects per column."""
+    out = work_dir(spark, "clean_currency")
+    rows = []
+    for name, cols in cleaning.MONEY_COLUMNS.items():
+        rows += cleaning.write_clean_copy(read_table(spark, root, name), name, cols, f"{out}/{name}")
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, non_null bigint, parsed bigint, rejected bigint"
+    )
+
+
+def typed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed transactions; rows with unreadable amounts go to a quarantine
+    table in the work folder."""
+    typed, quarantine = cleaning.typed_transactions(read_table(spark, root, "transactions"))
+    quarantine.write.parquet(work_dir(spark, "transactions_quarantine"))
+    return typed
+
+
+def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The analyst table: one typed row per transaction with its label, card,
+    category and holder, written to the work folder and read back."""
+    df = cleaning.enriched_transactions(*_t(spark, root, "transactions", "fraud_labels", "cards", "users", "mcc_codes"))
+    path = work_dir(spark, "enriched_transactions")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def compromised_merchant_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants many cards visited in the 30 days before their first fraud."""
+    return card_features.compromised_merchant_detection(*_t(spark, root, "transactions", "fraud_labels"))
