@@ -15,7 +15,20 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from fraudlens.plans import activity, amounts, card_features, cleaning, gate, label_updates, layout, quality, refresh, reports
+from fraudlens.plans import (
+    activity,
+    amounts,
+    card_features,
+    cleaning,
+    gate,
+    label_updates,
+    layout,
+    model,
+    quality,
+    refresh,
+    reports,
+    sketches,
+)
 from fraudlens.session import work_dir
 from fraudlens.sources import warehouse
 from fraudlens.sources.tables import RAW_TABLES, REFRESH_TABLES, read_table, table_path
@@ -396,3 +409,28 @@ def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
 def compromised_merchant_detection(spark: SparkSession, root: str) -> DataFrame:
     """Merchants many cards visited in the 30 days before their first fraud."""
     return card_features.compromised_merchant_detection(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+# Sketches and the classifier.
+
+
+def approx_distinct_cards_by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant, transactions and an estimate of its distinct cards."""
+    return sketches.approx_distinct_cards_by_merchant(read_table(spark, root, "transactions"))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate amount percentiles per merchant category."""
+    return sketches.approx_amount_quantiles_by_category(*_t(spark, root, "transactions", "mcc_codes"))
+
+
+def approx_heavy_hitter_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants with at least one percent of all transactions."""
+    return sketches.approx_heavy_hitter_merchants(read_table(spark, root, "transactions"))
+
+
+def fraud_classifier_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Train the fraud classifier, store it with its held-out report, and
+    score every transaction."""
+    tables = _t(spark, root, "transactions", "fraud_labels", "cards", "users", "mcc_codes")
+    return model.fraud_classifier_scores(*tables, work_dir(spark, "fraud_model"))
