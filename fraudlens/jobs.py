@@ -30,6 +30,7 @@ from fraudlens.plans import (
     sketches,
 )
 from fraudlens.session import work_dir
+from fraudlens.streaming import jobs as streams
 from fraudlens.sources import warehouse
 from fraudlens.sources.tables import RAW_TABLES, REFRESH_TABLES, read_table, table_path
 
@@ -434,3 +435,38 @@ def fraud_classifier_scores(spark: SparkSession, root: str) -> DataFrame:
     score every transaction."""
     tables = _t(spark, root, "transactions", "fraud_labels", "cards", "users", "mcc_codes")
     return model.fraud_classifier_scores(*tables, work_dir(spark, "fraud_model"))
+
+
+# Streaming jobs, drained over the transactions (or deliveries) as they stand.
+
+
+def _arrivals(root: str, name: str) -> str:
+    """The stream source for a table stored as ``<name>.parquet`` in ``root``."""
+    return f"{root.rstrip('/')}::{name}.parquet"
+
+
+def stream_curated_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream transactions into the day-partitioned curated table, each id once."""
+    work = work_dir(spark, "stream_curated")
+    return streams.run_curated_ingest(spark, _arrivals(root, "transactions"), f"{work}/table", f"{work}/_checkpoint")
+
+
+def stream_hourly_fraud_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly labelled and fraud counts from the transaction stream."""
+    labels = read_table(spark, root, "fraud_labels")
+    return streams.run_hourly_fraud_counts(spark, _arrivals(root, "transactions"), labels, work_dir(spark, "stream_hourly"))
+
+
+def stream_card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Cards with five or more charges in one ten-minute window."""
+    return streams.run_card_velocity_alerts(spark, _arrivals(root, "transactions"), work_dir(spark, "stream_velocity"))
+
+
+def stream_daily_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily transactions and net amount per merchant state."""
+    return streams.run_daily_state_counts(spark, _arrivals(root, "transactions"), work_dir(spark, "stream_states"))
+
+
+def stream_label_update_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Current delivered label per transaction, upserted as deliveries arrive."""
+    return streams.run_label_update_merge(spark, _arrivals(root, "label_updates"), work_dir(spark, "stream_labels"))
