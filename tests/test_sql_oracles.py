@@ -22,6 +22,9 @@ DAY_TABLE_JOBS = {
     "incremental_day_load",
     "publish_curated_version",
     "refresh_warehouse",
+    "stream_curated_ingest",
+    "stream_card_velocity_alerts",
+    "stream_daily_state_counts",
 }
 CASES = [(n, f) for n in NAMES for f in ("sf0.01", "odd") if f == "odd" or n not in DAY_TABLE_JOBS]
 
