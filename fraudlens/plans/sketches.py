@@ -7,7 +7,7 @@ large share of all rows never needs its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.values import MONEY, money_value
@@ -21,7 +21,14 @@ from fraudlens.operators.labelled import distinct_transactions
 THETA_LG_ENTRIES = 12
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 10_000
+
+# Below this many values a group's quantiles are computed exactly: the
+# sketch answers with the value at rank ceil(q * n), up to one rank away from
+# q * n, which only fits within 1% of n once n reaches a couple of hundred.
+EXACT_BELOW = 200
+
+QUANTILES = ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))
 
 
 def approx_distinct_cards_by_merchant(txns: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
@@ -34,21 +41,51 @@ def approx_distinct_cards_by_merchant(txns: DataFrame, lg_entries: int = THETA_L
     )
 
 
+def nearest_rank_quantiles(values: DataFrame, key: str, value: str, quantiles=QUANTILES) -> DataFrame:
+    """Exact quantiles per group: for each q, the value at rank
+    round(q * n) (1 to n), the rank nearest to q * n.
+
+    Values are counted per distinct (group, value) first, so the ranking
+    window runs over distinct values only.
+    """
+    hist = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(key, value, F.sum("c").over(upto).alias("cum"), F.sum("c").over(Window.partitionBy(key)).alias("n"))
+    picks = []
+    for q, name in quantiles:
+        target = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * q + 0.5)))
+        picks.append(F.min(F.when(F.col("cum") >= target, F.col(value))).alias(name))
+    return ranked.groupBy(key).agg(*picks)
+
+
 def approx_amount_quantiles_by_category(
-    txns: DataFrame, mcc_codes: DataFrame, accuracy: int = QUANTILE_ACCURACY
+    txns: DataFrame, mcc_codes: DataFrame, accuracy: int = QUANTILE_ACCURACY, exact_below: int = EXACT_BELOW
 ) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of amounts per category
     description (codes sharing a description merge; unknown codes form the
-    null category)."""
+    null category).
+
+    Large categories use the mergeable quantile sketch of
+    ``percentile_approx``; categories with fewer than ``exact_below`` values
+    are answered exactly at the nearest rank, which costs little because
+    those groups are small by definition.
+    """
     d = distinct_transactions(txns).select("mcc", money_value("amount").alias("amt"))
     cats = categories(mcc_codes)
-    named = d.join(cats, d["mcc"] == cats["mcc_code"], "left")
-    q = F.percentile_approx("amt", [0.5, 0.9, 0.99], accuracy)
+    named = d.join(cats, d["mcc"] == cats["mcc_code"], "left").select("merchant_category", "amt")
+    q = F.percentile_approx("amt", [p for p, _ in QUANTILES], accuracy)
     agg = named.groupBy("merchant_category").agg(F.count("amt").cast("long").alias("n"), q.alias("q"))
-    return agg.select(
+    small = agg.where(F.col("n") < exact_below).select("merchant_category")
+    exact = nearest_rank_quantiles(
+        named.join(small, named["merchant_category"].eqNullSafe(small["merchant_category"]), "left_semi"),
         "merchant_category",
+        "amt",
+    )
+    joined = agg.join(exact, agg["merchant_category"].eqNullSafe(exact["merchant_category"]), "left")
+    return joined.select(
+        agg["merchant_category"],
         "n",
-        *[F.col("q").getItem(i).cast(MONEY).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
+        *[F.coalesce(exact[name], F.col("q").getItem(i)).cast(MONEY).alias(name) for i, (_, name) in enumerate(QUANTILES)],
     )
 
 
