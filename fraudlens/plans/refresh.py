@@ -22,14 +22,10 @@ from fraudlens.sources import warehouse
 from fraudlens.sources.tables import REFRESH_TABLES, path_exists, read_csv, table_path
 
 
-def _write_counted(df: DataFrame, path: str, writer=None) -> int:
+def _write_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` and return its row count, counted during the write."""
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if writer is None:
-        observed.write.parquet(path)
-    else:
-        writer(observed, path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(obs.get["rows"])
 
 
@@ -84,7 +80,10 @@ def refresh_warehouse(
     txns = warehouse.read_current(spark, f"{warehouse_root}/transactions")
     curated_table = f"{warehouse_root}/transactions_curated"
     name, path = warehouse.new_version_path(curated_table)
-    n = _write_counted(layout.curated_rows(txns), path, layout.write_layout)
+    layout.write_layout(layout.curated_rows(txns), path)
+    # Counted from the written files' footers: the range partitioning samples
+    # its input in a separate pass, so an in-flight count would see rows twice.
+    n = spark.read.parquet(path).count()
     warehouse.publish(spark, curated_table, name)
     counts.append(("transactions_curated", n))
     labels = warehouse.read_current(spark, f"{warehouse_root}/fraud_labels")
