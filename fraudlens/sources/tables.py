@@ -71,17 +71,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None, infer_schema: bool = False) -> DataFrame:
     """Read a CSV delivery with one header line.
 
     Doubled quotes inside quoted fields are unescaped. With a schema the read
-    is strict: a value that does not fit fails the load when it is parsed. With
-    no schema, every column is read as text, which keeps money such as
-    ``$14.57`` and flags such as ``Yes`` intact for the cleaning jobs.
+    is strict: a value that does not fit fails the load when it is parsed.
+    With ``infer_schema`` Spark samples the file to pick column types (an
+    extra pass; money such as ``$14.57`` and flags such as ``Yes`` still come
+    out as text). Otherwise every column is read as text, intact for the
+    cleaning jobs.
     """
     reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false")
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
+    elif infer_schema:
+        reader = reader.option("inferSchema", "true")
     return reader.csv(uri)
 
 
