@@ -407,6 +407,11 @@ def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def card_testing_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of five or more online charges minutes apart on one card."""
+    return card_features.card_testing_bursts(*_t(spark, root, "transactions", "fraud_labels"))
+
+
 def compromised_merchant_detection(spark: SparkSession, root: str) -> DataFrame:
     """Merchants many cards visited in the 30 days before their first fraud."""
     return card_features.compromised_merchant_detection(*_t(spark, root, "transactions", "fraud_labels"))

@@ -16,7 +16,7 @@ from fraudlens.operators.labelled import labelled_rows
 
 # Rank accuracy of the approximate median: the sketch answers within
 # n / MEDIAN_ACCURACY ranks of the true median.
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 1_000
 
 
 def flag_rows(txns: DataFrame, labels: DataFrame) -> DataFrame:
