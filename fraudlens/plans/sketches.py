@@ -95,7 +95,7 @@ def approx_heavy_hitter_merchants(txns: DataFrame, share: float = 0.01) -> DataF
     Counts come from one aggregation pass whose partial aggregates combine
     map-side; the total N is a scalar subquery over those per-merchant
     counts, which reuses the same shuffle rather than rescanning the input.
-    Counts are exact, so every bound of the approximate contract holds.
+    Counts are exact, so every stated error bound holds.
     """
     per = txns.groupBy("merchant_id").agg(F.count(F.lit(1)).cast("long").alias("txns_approx"))
     total = per.select(F.sum("txns_approx")).scalar()

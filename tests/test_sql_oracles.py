@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it,
+"""Every query with DuckDB SQL beside it returns the same rows as DuckDB running it,
 on the regular tables and on the odd tables (nulls, repeats, dirty text)."""
 
 from __future__ import annotations
