@@ -1,7 +1,8 @@
 """Approximate aggregates with stated error bounds.
 
-Each uses a mergeable sketch that Spark builds in the partial (map-side)
-aggregation and merges after the shuffle, so a merchant or category holding a
+Each uses a mergeable summary built per partition and merged after the
+shuffle (Spark's partial aggregation for the theta and quantile sketches, a
+Misra-Gries pass for heavy hitters), so a merchant or category holding a
 large share of all rows never needs its rows in one place.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.values import MONEY, money_value
 from fraudlens.operators.dimensions import categories
 from fraudlens.operators.labelled import distinct_transactions
+from fraudlens.session import checkpoint_root
 
 # Theta sketch size: 2**12 retained hashes. Below that many distinct values
 # the sketch holds every hash and its estimate is exact; above it the relative
@@ -89,14 +91,52 @@ def approx_amount_quantiles_by_category(
     )
 
 
-def approx_heavy_hitter_merchants(txns: DataFrame, share: float = 0.01) -> DataFrame:
-    """Merchants holding at least ``share`` of all rows, with their counts.
+def _misra_gries(counters: int):
+    """A per-partition frequent-items pass (Misra-Gries) over Arrow batches.
 
-    Counts come from one aggregation pass whose partial aggregates combine
-    map-side; the total N is a scalar subquery over those per-merchant
-    counts, which reuses the same shuffle rather than rescanning the input.
-    Counts are exact, so every stated error bound holds.
+    At most ``counters`` counters are kept; whenever more are live, the
+    (counters + 1)-th largest count is subtracted from all of them and the
+    non-positive ones dropped. Each estimate then undercounts its item by at
+    most n / (counters + 1), n being the rows the partition saw. Emits the
+    surviving counters and one row carrying n.
     """
-    per = txns.groupBy("merchant_id").agg(F.count(F.lit(1)).cast("long").alias("txns_approx"))
-    total = per.select(F.sum("txns_approx")).scalar()
-    return per.where(F.col("txns_approx") >= F.lit(share) * total)
+    import pandas as pd
+
+    def run(batches):
+        live = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            keys = batch["merchant_id"]
+            seen += len(keys)
+            live = live.add(keys.value_counts(), fill_value=0).astype("int64")
+            if len(live) > counters:
+                cut = live.nlargest(counters + 1).iloc[-1]
+                live = live[live > cut] - cut
+        out = pd.DataFrame({"merchant_id": live.index.astype("int64"), "c": live.values, "rows": 0})
+        yield pd.concat([out, pd.DataFrame({"merchant_id": [None], "c": [0], "rows": [seen]})], ignore_index=True)
+
+    return run
+
+
+def approx_heavy_hitter_merchants(txns: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:
+    """Merchants holding at least ``share`` of all rows, with approximate
+    counts, in one pass over the transactions.
+
+    Every partition runs a bounded-memory Misra-Gries summary with
+    ``counters`` counters; the summaries (at most ``counters`` rows per
+    partition) are summed per merchant. Summed estimates undercount by at
+    most N / (counters + 1) in total, so keeping merchants whose estimate
+    reaches (share - 1 / (counters + 1)) * N returns every merchant with
+    share * N rows and none below (share - 1 / (counters + 1)) * N. The small
+    summary is checkpointed so N and the counts come from the same pass.
+    """
+    schema = "merchant_id long, c long, rows long"
+    checkpoint_root(txns.sparkSession)
+    summary = txns.select("merchant_id").mapInPandas(_misra_gries(counters), schema).checkpoint(eager=True)
+    total = summary.select(F.sum("rows")).scalar()
+    per = (
+        summary.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id")
+        .agg(F.sum("c").cast("long").alias("txns_approx"))
+    )
+    return per.where(F.col("txns_approx") >= F.lit(share - 1.0 / (counters + 1)) * total)
