@@ -141,3 +141,10 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from one zone-free timestamp to another, truncated toward
     zero (negative when end is earlier)."""
     return F.timestamp_diff("DAY", _col(start), _col(end)).cast("long")
+
+
+def floor_to(ts: str | Column, seconds: int) -> Column:
+    """A zone-free timestamp rounded down to a multiple of ``seconds`` since
+    midnight 1970-01-01 (hours, ten-minute windows), in wall time."""
+    into = wall_seconds(ts) % F.lit(seconds)
+    return _col(ts).cast("timestamp_ntz") - F.make_interval(secs=into.cast("decimal(18,6)"))
