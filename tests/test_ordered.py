@@ -79,3 +79,20 @@ def test_velocity_matches_brute_force(busy_card):
 def test_plans_stay_in_the_jvm(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in jobs.fraud_rate_by_hour(spark, odd).collect()),
+            sorted(tuple(r) for r in jobs.late_arrivals(spark, odd).collect()),
+            sorted(tuple(r) for r in jobs.card_testing_bursts(spark, odd).collect()),
+        )
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
