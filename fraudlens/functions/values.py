@@ -45,11 +45,6 @@ def money_text(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"[$,\s]", "")
 
 
-def money_readable(c: str | Column) -> Column:
-    """True when the text reads as money, false for junk, null for null."""
-    return money_text(c).rlike(_MONEY_PATTERN)
-
-
 def money_value(c: str | Column, dtype: str = MONEY) -> Column:
     """Money text as a decimal; null when null or unreadable.
 
@@ -124,23 +119,35 @@ def mean_money(total: str | Column, count: str | Column) -> Column:
     return F.when(n > 0, (_half_up_quotient(cents, n) / F.lit(100)).cast("double"))
 
 
+def _wall_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp, from
+    its calendar fields, so no session time zone shifts them."""
+    t = _col(ts).cast("timestamp_ntz")
+    days = F.date_diff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = days * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def _whole(amount: Column, unit: int) -> Column:
+    """How many whole units an amount holds, truncated toward zero."""
+    return F.call_function("div", amount, F.lit(unit).cast("long"))
+
+
 def wall_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-free timestamp,
-    counted in wall time, so no session time zone or daylight-saving rule
-    shifts it."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, _col(ts).cast("timestamp_ntz"))
+    counted in wall time."""
+    return _whole(_wall_micros(ts), 1_000_000)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from one zone-free timestamp to another."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("long")
+    return _whole(_wall_micros(end) - _wall_micros(start), 1_000_000)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from one zone-free timestamp to another, truncated toward
     zero (negative when end is earlier)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("long")
+    return _whole(_wall_micros(end) - _wall_micros(start), 86_400_000_000)
 
 
 def floor_to(ts: str | Column, seconds: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fraudlens.functions.values import MONEY, error_kinds, money_readable, money_value
+from fraudlens.functions.values import MONEY, error_kinds, money_value
 from fraudlens.operators.dimensions import categories
 from fraudlens.operators.labelled import distinct_transactions, resolved_labels
 from fraudlens.sources.tables import TRANSACTION_COLUMNS
@@ -56,7 +56,7 @@ def typed_transactions(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     with unreadable amount text, raw values kept. Together they are exactly
     the input rows.
     """
-    readable = F.col("amount").isNull() | money_readable("amount")
+    readable = F.col("amount").isNull() | money_value("amount").isNotNull()
     z = F.regexp_replace("zip", r"\.0$", "")
     zip_fixed = F.when(F.length(z) < 5, F.lpad(z, 5, "0")).otherwise(z)
     typed = txns.where(readable).withColumns(

@@ -27,23 +27,6 @@ def gate_row(labelled: DataFrame, low: float = LOW, high: float = HIGH) -> Row:
     return _with_passed(fraud_rates(labelled, []), low, high).first()
 
 
-def fraud_rate_gate(txns: DataFrame, labels: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
-    """One row: total_txns, fraud_txns, fraud_rate_pct and passed.
-
-    When the rate is outside the band (or undefined, with no labelled rows)
-    evaluating the row fails with an error that states the rate, so any job
-    that consumes the gate stops there.
-    """
-    checked = _with_passed(fraud_rates(labelled_rows(txns, labels), []), low, high)
-    message = F.concat(
-        F.lit("fraud rate gate failed: rate "),
-        F.coalesce(F.col("fraud_rate_pct").cast("string"), F.lit("undefined (no labelled rows)")),
-        F.lit(f" percent is outside [{low}, {high}]"),
-    )
-    enforced = F.when(F.col("passed"), F.col("passed")).otherwise(F.raise_error(message).cast("boolean"))
-    return checked.select("total_txns", "fraud_txns", "fraud_rate_pct", enforced.alias("passed"))
-
-
 def assert_fraud_rate(labelled: DataFrame, low: float = LOW, high: float = HIGH) -> Row:
     """Return the gate row, raising ValueError that states the rate when the
     gate fails."""
@@ -51,3 +34,15 @@ def assert_fraud_rate(labelled: DataFrame, low: float = LOW, high: float = HIGH)
     if not row["passed"]:
         raise ValueError(f"fraud rate gate failed: rate {row['fraud_rate_pct']} percent is outside [{low}, {high}]")
     return row
+
+
+def fraud_rate_gate(txns: DataFrame, labels: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
+    """One row: total_txns, fraud_txns, fraud_rate_pct and passed.
+
+    The gate is evaluated before this returns. When the rate is outside the
+    band (or undefined, with no labelled rows) it raises ValueError with the
+    rate, whatever the caller would have done with the row.
+    """
+    row = assert_fraud_rate(labelled_rows(txns, labels), low, high)
+    schema = "total_txns bigint, fraud_txns bigint, fraud_rate_pct double, passed boolean"
+    return txns.sparkSession.createDataFrame([tuple(row[c.split()[0]] for c in schema.split(", "))], schema)

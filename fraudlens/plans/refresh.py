@@ -19,7 +19,7 @@ from fraudlens.operators.labelled import labelled_rows
 from fraudlens.plans import amounts, layout, reports
 from fraudlens.plans.gate import assert_fraud_rate
 from fraudlens.sources import warehouse
-from fraudlens.sources.tables import REFRESH_TABLES, path_exists, read_csv, table_path
+from fraudlens.sources.tables import RAW_SCHEMAS, REFRESH_TABLES, path_exists, read_csv, table_path
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -29,16 +29,17 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def read_source(spark: SparkSession, uri: str) -> DataFrame:
-    """A raw source as delivered: Parquet, or CSV text for ``.csv`` paths."""
+def read_source(spark: SparkSession, uri: str, name: str = "") -> DataFrame:
+    """A raw source as delivered: Parquet, or CSV for ``.csv`` paths, typed if
+    ``name`` is one of the raw tables."""
     if uri.endswith(".csv") or uri.endswith(".csv.gz"):
-        return read_csv(spark, uri)
+        return read_csv(spark, uri, RAW_SCHEMAS.get(name))
     return spark.read.parquet(uri)
 
 
 def load_table(spark: SparkSession, source: str, table: str) -> int:
     """Copy one source whole into a new published version of ``table``."""
-    df = read_source(spark, source)
+    df = read_source(spark, source, table.rstrip("/").rpartition("/")[2])
     name, path = warehouse.new_version_path(table)
     n = _write_counted(df, path)
     warehouse.publish(spark, table, name)
@@ -64,18 +65,19 @@ def load_raw_tables(spark: SparkSession, manifest: Sequence[tuple[str, str]], wa
 def refresh_warehouse(
     spark: SparkSession, source_dir: str, warehouse_root: str, low: float = 0.10, high: float = 0.20
 ) -> DataFrame:
-    """Load the five raw tables, build the curated table from the copied
+    """Load the five raw tables, each ``<name>.parquet`` or ``<name>.csv``, build the curated table from the copied
     transactions, then gate the run on the fraud rate.
 
     Returns (table_name, row_count) for the five copies and
     transactions_curated. A failed gate raises ValueError stating the rate
     after all tables are written.
     """
-    manifest = [(table_path(source_dir, n), n) for n in REFRESH_TABLES]
     counts = []
-    for source, name in manifest:
-        if not path_exists(spark, source):
-            raise FileNotFoundError(f"refresh needs {source}")
+    for name in REFRESH_TABLES:
+        forms = (table_path(source_dir, name), f"{source_dir}/{name}.csv")
+        source = next((f for f in forms if path_exists(spark, f)), None)
+        if source is None:
+            raise FileNotFoundError(f"refresh needs {forms[0]} or {forms[1]}")
         counts.append((name, load_table(spark, source, f"{warehouse_root}/{name}")))
     txns = warehouse.read_current(spark, f"{warehouse_root}/transactions")
     curated_table = f"{warehouse_root}/transactions_curated"

@@ -1,9 +1,8 @@
 """Approximate aggregates with stated error bounds.
 
-Each uses a mergeable summary built per partition and merged after the
-shuffle (Spark's partial aggregation for the theta and quantile sketches, a
-Misra-Gries pass for heavy hitters), so a merchant or category holding a
-large share of all rows never needs its rows in one place.
+Each uses a summary built per partition and merged after the shuffle (theta
+sketches, histograms, counts), so a merchant or category holding a large share
+of all rows never needs its rows in one place.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from fraudlens.functions.values import MONEY, money_value
 from fraudlens.operators.dimensions import categories
 from fraudlens.operators.labelled import distinct_transactions
-from fraudlens.session import checkpoint_root
 
 # Theta sketch size: 2**12 retained hashes. Below that many distinct values
 # the sketch holds every hash and its estimate is exact; above it the relative
@@ -22,13 +20,8 @@ from fraudlens.session import checkpoint_root
 # standard errors away.
 THETA_LG_ENTRIES = 12
 
-# Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
-
-# Below this many values a group's quantiles are computed exactly: the
-# sketch answers with the value at rank ceil(q * n), up to one rank away from
-# q * n, which only fits within 1% of n once n reaches a couple of hundred.
-EXACT_BELOW = 200
+# Cents per coarse step of the amount histogram.
+COARSE_CENTS = 4096
 
 QUANTILES = ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))
 
@@ -44,99 +37,50 @@ def approx_distinct_cards_by_merchant(txns: DataFrame, lg_entries: int = THETA_L
 
 
 def nearest_rank_quantiles(values: DataFrame, key: str, value: str, quantiles=QUANTILES) -> DataFrame:
-    """Exact quantiles per group: for each q, the value at rank
-    round(q * n) (1 to n), the rank nearest to q * n.
+    """Number of values and quantiles per group of money values: for each q the
+    value at rank round(q * n) (1 to n), the rank nearest to q * n.
 
-    Values are counted per distinct (group, value) first, so the ranking
-    window runs over distinct values only.
-    """
-    hist = values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(key, value, F.sum("c").over(upto).alias("cum"), F.sum("c").over(Window.partitionBy(key)).alias("n"))
-    picks = []
-    for q, name in quantiles:
-        target = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * q + 0.5)))
-        picks.append(F.min(F.when(F.col("cum") >= target, F.col(value))).alias(name))
-    return ranked.groupBy(key).agg(*picks)
-
-
-def approx_amount_quantiles_by_category(
-    txns: DataFrame, mcc_codes: DataFrame, accuracy: int = QUANTILE_ACCURACY, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of amounts per category
-    description (codes sharing a description merge; unknown codes form the
-    null category).
-
-    Large categories use the mergeable quantile sketch of
-    ``percentile_approx``; categories with fewer than ``exact_below`` values
-    are answered exactly at the nearest rank, which costs little because
-    those groups are small by definition.
+    Values are counted per distinct (group, value). A coarse histogram tells in
+    which step each rank falls, so only the distinct values of those steps are
+    ordered, and a group of any size is never ordered whole.
     """
+    step = F.floor(F.col(value) * 100 / COARSE_CENTS)
+    fine = values.groupBy(key, value).agg(F.count(value).alias("c")).withColumn("step", F.coalesce(step, F.lit(0)))
+    coarse = fine.groupBy(key, "step").agg(F.sum("c").alias("c"))
+    earlier = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    coarse = coarse.withColumns(
+        {"before": F.coalesce(F.sum("c").over(earlier), F.lit(0)), "n": F.sum("c").over(Window.partitionBy(key))}
+    )
+    ranks = F.array(*(F.greatest(F.lit(1), F.least("n", F.floor(F.col("n") * q + 0.5))) for q, _ in quantiles))
+    asked = coarse.select(F.col(key).alias("_key"), F.col("step").alias("_step"), "before", "n", "c", F.posexplode(ranks).alias("q", "rank"))
+    asked = asked.where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("c"))).drop("c")
+    inside = fine.join(asked, F.col(key).eqNullSafe(F.col("_key")) & (F.col("step") == F.col("_step")))
+    upto = Window.partitionBy(key, "q").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = inside.withColumn("upto", F.col("before") + F.sum("c").over(upto)).where("upto >= rank")
+    picks = [F.min(F.when(F.col("q") == i, F.col(value))).alias(name) for i, (_, name) in enumerate(quantiles)]
+    found = reached.groupBy(key).agg(*picks).withColumnRenamed(key, "_key")
+    sizes = coarse.groupBy(key).agg(F.sum("c").alias("n"))
+    return sizes.join(found, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+
+
+def approx_amount_quantiles_by_category(txns: DataFrame, mcc_codes: DataFrame) -> DataFrame:
+    """50th, 90th and 99th percentile of amounts per category description, at
+    the nearest rank (codes sharing a description merge; unknown codes form the
+    null category)."""
     d = distinct_transactions(txns).select("mcc", money_value("amount").alias("amt"))
     cats = categories(mcc_codes)
     named = d.join(cats, d["mcc"] == cats["mcc_code"], "left").select("merchant_category", "amt")
-    q = F.percentile_approx("amt", [p for p, _ in QUANTILES], accuracy)
-    agg = named.groupBy("merchant_category").agg(F.count("amt").cast("long").alias("n"), q.alias("q"))
-    small = agg.where(F.col("n") < exact_below).select("merchant_category")
-    exact = nearest_rank_quantiles(
-        named.join(small, named["merchant_category"].eqNullSafe(small["merchant_category"]), "left_semi"),
-        "merchant_category",
-        "amt",
-    )
-    joined = agg.join(exact, agg["merchant_category"].eqNullSafe(exact["merchant_category"]), "left")
-    return joined.select(
-        agg["merchant_category"],
-        "n",
-        *[F.coalesce(exact[name], F.col("q").getItem(i)).cast(MONEY).alias(name) for i, (_, name) in enumerate(QUANTILES)],
-    )
+    found = nearest_rank_quantiles(named, "merchant_category", "amt")
+    return found.select("merchant_category", F.col("n").cast("long").alias("n"), *(F.col(name).cast(MONEY) for _, name in QUANTILES))
 
 
-def _misra_gries(counters: int):
-    """A per-partition frequent-items pass (Misra-Gries) over Arrow batches.
+def approx_heavy_hitter_merchants(txns: DataFrame, share: float = 0.01) -> DataFrame:
+    """Merchants holding at least ``share`` of all rows, with their counts.
 
-    At most ``counters`` counters are kept; whenever more are live, the
-    (counters + 1)-th largest count is subtracted from all of them and the
-    non-positive ones dropped. Each estimate then undercounts its item by at
-    most n / (counters + 1), n being the rows the partition saw. Emits the
-    surviving counters and one row carrying n.
-    """
-    import pandas as pd
-
-    def run(batches):
-        live = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            keys = batch["merchant_id"]
-            seen += len(keys)
-            live = live.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(live) > counters:
-                cut = live.nlargest(counters + 1).iloc[-1]
-                live = live[live > cut] - cut
-        out = pd.DataFrame({"merchant_id": live.index.astype("int64"), "c": live.values, "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"merchant_id": [None], "c": [0], "rows": [seen]})], ignore_index=True)
-
-    return run
-
-
-def approx_heavy_hitter_merchants(txns: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:
-    """Merchants holding at least ``share`` of all rows, with approximate
-    counts, in one pass over the transactions.
-
-    Every partition runs a bounded-memory Misra-Gries summary with
-    ``counters`` counters; the summaries (at most ``counters`` rows per
-    partition) are summed per merchant. Summed estimates undercount by at
-    most N / (counters + 1) in total, so keeping merchants whose estimate
-    reaches (share - 1 / (counters + 1)) * N returns every merchant with
-    share * N rows and none below (share - 1 / (counters + 1)) * N. The small
-    summary is checkpointed so N and the counts come from the same pass.
+    Rows are counted per merchant before the shuffle, so what is sent grows
+    with the merchants and not with the rows; the total is summed from the
+    same counts.
     """
-    schema = "merchant_id long, c long, rows long"
-    checkpoint_root(txns.sparkSession)
-    summary = txns.select("merchant_id").mapInPandas(_misra_gries(counters), schema).checkpoint(eager=True)
-    total = summary.select(F.sum("rows")).scalar()
-    per = (
-        summary.where(F.col("merchant_id").isNotNull())
-        .groupBy("merchant_id")
-        .agg(F.sum("c").cast("long").alias("txns_approx"))
-    )
-    return per.where(F.col("txns_approx") >= F.lit(share - 1.0 / (counters + 1)) * total)
+    per = txns.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("txns_approx"))
+    total = per.select(F.sum("txns_approx")).scalar()
+    return per.where(F.col("merchant_id").isNotNull() & (F.col("txns_approx") >= F.lit(share) * total))

@@ -61,6 +61,27 @@ LABEL_UPDATES_SCHEMA = T.StructType(
 )
 
 
+_CARDS = """id bigint, client_id bigint, card_brand string, card_type string, card_number string, expires string,
+has_chip string, num_cards_issued bigint, credit_limit string, acct_open_date string, year_pin_last_changed bigint,
+card_on_dark_web string"""
+_USERS = """id bigint, current_age bigint, retirement_age bigint, birth_year bigint, birth_month bigint, gender string,
+address string, latitude double, longitude double, per_capita_income string, yearly_income string, total_debt string,
+credit_score bigint, num_credit_cards bigint"""
+
+# Column types of the raw tables, for deliveries in CSV.
+RAW_SCHEMAS: dict[str, T.StructType | str] = {
+    "transactions": TRANSACTIONS_SCHEMA,
+    "fraud_labels": FRAUD_LABELS_SCHEMA,
+    "cards": _CARDS,
+    "users": _USERS,
+    "mcc_codes": "mcc_code bigint, description string",
+}
+
+
+# Stands for an empty field while a CSV row is parsed; no delivery holds this character.
+NO_FIELD = "\u0000"
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a Parquet table under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -71,24 +92,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None, infer_schema: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, uri: str, schema: T.StructType | str | None = None, infer_schema: bool = False) -> DataFrame:
     """Read a CSV delivery with one header line.
 
-    Doubled quotes inside quoted fields are unescaped. With a schema the read
-    is strict: a value that does not fit fails the load when it is parsed.
-    With ``infer_schema`` Spark samples the file to pick column types (an
+    An empty field is null, an empty text in quotes stays an empty text.
+    Doubled quotes inside quoted fields are unescaped. A row with too many or
+    too few fields fails the load, and with a schema a value that does not fit
+    does too. With ``infer_schema`` Spark samples the file to pick column types (an
     extra pass; money such as ``$14.57`` and flags such as ``Yes`` still come
     out as text). Otherwise every column is read as text, intact for the
     cleaning jobs.
     """
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false")
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false").option("mode", "FAILFAST")
+    reader = reader.option("nullValue", NO_FIELD).option("emptyValue", "")
     if schema is not None:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
+        reader = reader.schema(schema)
     elif infer_schema:
         reader = reader.option("inferSchema", "true")
     return reader.csv(uri)
 
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` exists and is a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system layer so
     object stores and HDFS work alike."""
