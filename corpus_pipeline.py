@@ -34,12 +34,14 @@ def keep_normal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of every class of near copies, once; rows without an id stay."""
     stored = work_dir(spark, "classes")
-    near_copies(docs).write.parquet(stored)
-    classes = spark.read.parquet(stored).where("doc_id is not null")
-    copies = classes.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = classes.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    single = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    near_copies(docs).write.parquet(f"{stored}/all")
+    classes = spark.read.parquet(f"{stored}/all").where("doc_id is not null").groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
+    # Stored on their own, the few ids that matter have a size that Spark knows when it plans the joins.
+    classes.where("doc_id != component_id").select("doc_id").distinct().write.parquet(f"{stored}/copies")
+    classes.where("doc_id = component_id and n > 1").select("doc_id").write.parquet(f"{stored}/repeated")
+    copies, repeated = (spark.read.schema("doc_id bigint").parquet(f"{stored}/{name}") for name in ("copies", "repeated"))
+    single = docs.join(copies, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.unionByName(once).select(docs.columns)
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components
@@ -28,7 +28,9 @@ from fraudlens.session import work_dir
 
 BLOCK = 1024  # sets of one group compared at once with as many others
 COLUMNS = 4096
-SENT = "bucket int, hashes binary, sets binary, docs binary, sizes binary, digests binary"
+PART_BITS = 32768  # of one of Spark's bitmaps
+MARKS = 256 * PART_BITS
+SENT = "bucket int, hashes binary, sets binary, counts binary, docs binary, sizes binary, digests binary"
 FOUND = "doc_id bigint, n_shingles bigint, digest bigint, hub bigint"
 
 
@@ -90,6 +92,35 @@ def _spanning_links(digests: np.ndarray, sets: list[np.ndarray], percent: int) -
     return out
 
 
+def _short(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, enough to tell the shingles of a block apart."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _long(raw: bytes) -> np.ndarray:
+    out = np.zeros((len(raw) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits in which the place of every id is set.
+
+    Its size is fixed, so it can go to every task. With very many ids it lets
+    more documents pass than needed, but never too few.
+    """
+    place = _place() + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros((MARKS // PART_BITS, PART_BITS), bool)
+    for row in parts.collect():
+        out[row.part - 1] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+    return out.ravel()
+
+
 def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
     """Classes of documents that chains of similar pairs connect.
 
@@ -117,24 +148,28 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
                 once[np.unique(digests, return_index=True)[1]] = True
                 hashes, owner = signatures(elements, bounds, percent)
                 hashes, owner = hashes[once[owner]], owner[once[owner]]
+                by_set = np.argsort(owner, kind="stable")
+                hashes, owner = hashes[by_set], owner[by_set]
                 order, at = groups(((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), buckets)
                 turn = (turn + 1 + len(texts)) % buckets
                 rows = []
                 for b in range(buckets):
                     i = order[at[b] : at[b + 1]]
                     if len(i) or b == turn:
-                        rows.append({"bucket": b, "hashes": pack(hashes[i]), "sets": pack(digests[owner[i]])})
+                        own, counts = np.unique(owner[i], return_counts=True)
+                        rows.append({"bucket": b, "hashes": pack(hashes[i]), "sets": pack(digests[own]), "counts": pack(counts)})
                     if b == turn:
                         known = np.array(ids.is_valid())
                         plain = ids.fill_null(0).to_numpy()
                         rows[-1] |= {"docs": pack(plain), "sizes": pack(np.where(known, np.diff(bounds), -1 - np.diff(bounds))), "digests": pack(digests)}
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("hashes", "sets", "docs", "sizes", "digests"))])
+    schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("hashes", "sets", "counts", "docs", "sizes", "digests"))])
 
     def meet(table: pa.Table) -> pa.Table:
         hashes = np.concatenate([unpack(x, np.uint64) for x in binaries(table, "hashes")])
-        sets = np.concatenate([unpack(x) for x in binaries(table, "sets")])
+        counts = np.concatenate([unpack(x) for x in binaries(table, "counts")])
+        sets = np.repeat(np.concatenate([unpack(x) for x in binaries(table, "sets")]), counts)
         order = np.lexsort((sets, hashes))
         hashes, sets = hashes[order], sets[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
@@ -163,24 +198,24 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     sizes = members.groupBy("hub").agg((F.floor((F.count("*") + 1) / BLOCK) + 1).cast("int").alias("blocks"))
     members = members.unionByName(members.select("hub", F.col("hub").alias("digest")).distinct())
     # One document stands for each set that has to be compared.
-    wanted = members.select("digest").distinct().join(first, "digest").select("digest", F.col("first").alias("doc_id"))
+    wanted = members.select("digest").distinct().join(first, "digest").select(F.col("first").alias("doc_id"))
+    marks = _marks(wanted)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marks[batch.column("place").to_numpy()]))
             for texts in chunks(batch.column("text")):
                 elements, bounds, digests = shingle_sets(texts, shingle)
-                asked = batch.column("digest").slice(texts.first, len(texts)).to_numpy()
-                i = np.flatnonzero(asked == digests)
-                yield pa.RecordBatch.from_pydict(
-                    {"digest": digests[i], "elements": pa.array([pack(elements[bounds[j] : bounds[j + 1]]) for j in i], pa.binary())}
-                )
+                packed = [_short(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(packed, pa.binary())], ["digest", "elements"])
 
-    sets = docs.join(wanted, "doc_id").select("text", "digest").mapInArrow(read_sets, "digest bigint, elements binary")
+    known_ids = docs.where("doc_id is not null").select("text", _place().alias("place"))
+    sets = known_ids.mapInArrow(read_sets, "digest bigint, elements binary")
 
     def compare(table: pa.Table) -> pa.Table:
         digests, at = np.unique(table.column("digest").to_numpy(), return_index=True)
         elements = table.column("elements")
-        links = _spanning_links(digests, [unpack(elements[int(i)].as_py(), np.uint64) for i in at], percent)
+        links = _spanning_links(digests, [_long(elements[int(i)].as_py()) for i in at], percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")

@@ -19,13 +19,15 @@ from fraudlens.llm.text import mix, ragged
 
 BAND_RATIO = 1.3
 SPARE = 0.2  # further parts, as a share of K, so that thin parts can be left out
-THIN = 2  # parts with fewer elements give no signature
 DEALS = 6  # after so many deals every part counts, however thin
 
 
 @cache
 def bands(percent: int, largest: int) -> np.ndarray:
-    """Rows (smallest size, largest size, K, parts), rising, up to sets of ``largest`` elements.
+    """Rows (smallest size, largest size, K, parts, least), rising, up to sets of ``largest`` elements.
+
+    Parts with fewer than ``least`` elements give no signature. That is 2 where the
+    band's smallest sets have few parts so thin, and else 1.
 
     ``percent`` is the Jaccard threshold. Sets that would have to be equal to
     reach it are in no band.
@@ -35,9 +37,12 @@ def bands(percent: int, largest: int) -> np.ndarray:
         high = max(low, int(low * BAND_RATIO))
         differ = high * (100 - percent) // percent
         if differ:
-            out.append((low, high, differ, differ + 1 + int(np.ceil(SPARE * differ))))
+            parts = differ + 1 + int(np.ceil(SPARE * differ))
+            mean = low / parts
+            thin = parts * (1 + mean) * np.exp(-mean)
+            out.append((low, high, differ, parts, 2 if thin < 0.7 * (parts - differ) else 1))
         low = high + 1
-    return np.array(out or [(1 << 60, 1 << 60, 1, 2)], dtype=np.int64)
+    return np.array(out or [(1 << 60, 1 << 60, 1, 2, 1)], dtype=np.int64)
 
 
 def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +77,7 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         content[full] = np.add.reduceat(mix(dealt, np.uint64(77))[order], (np.cumsum(held) - held)[full])
         line = np.repeat(np.arange(len(owner)), parts)
         place = (np.arange(total) - np.repeat(first, parts)).astype(np.uint64)
-        thin = held < THIN
+        thin = held < np.repeat(table[band, 4], parts)
         last = deal == DEALS - 1
         use = slice(None) if last else ~thin
         label = (np.uint64(deal) << np.uint64(56)) | (band[line].astype(np.uint64) << np.uint64(40)) | place
