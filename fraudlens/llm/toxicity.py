@@ -44,6 +44,7 @@ PREFIXES = (4, 6, 8)  # bytes of a word's beginning
 COUNTS = (1, 2, 4, 8)  # a feature tells that its word comes at least so often
 FEWEST = 5  # labelled texts that a feature must occur in
 SWAP_WEIGHT = 20.0
+FIT_BYTES = 1 << 20  # of labelled text looked at together while fitting
 
 
 def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +105,17 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     toxic = labels.sum()
     if not toxic or toxic == len(labels):
         return None
-    owner, hashes = _occurrences(_all(texts))
-    order = np.lexsort((owner, hashes))
-    hashes, owner = hashes[order], owner[order]
-    fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
-    known, slot = np.unique(hashes[fresh], return_inverse=True)
-    positive = np.bincount(slot, labels[owner[fresh]], len(known))
+    column = pa.array(texts, pa.large_string())
+    owners, found = [], []
+    for part in chunks(column, FIT_BYTES):
+        owner, hashes = _occurrences(part)
+        order = np.lexsort((owner, hashes))
+        hashes, owner = hashes[order], owner[order]
+        fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
+        owners.append((owner[fresh] + part.first).astype(np.int32))
+        found.append(hashes[fresh])
+    known, slot = np.unique(np.concatenate(found), return_inverse=True)
+    positive = np.bincount(slot, labels[np.concatenate(owners)], len(known))
     total = np.bincount(slot, minlength=len(known))
     expected = total * toxic / len(labels)
     surprise = (positive - expected) / np.sqrt(expected + 1)
@@ -123,7 +129,8 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     if pairs:
         change = model.features(_all([t for t, _ in pairs])) - model.features(_all([s for _, s in pairs]))
         penalty = SWAP_WEIGHT * (change.T @ change).astype(np.float64)
-    model.weights = fit_logistic(model.features(_all(texts)).astype(np.float64), labels, ridge=1.0, penalty=penalty)
+    features = np.vstack([model.features(part) for part in chunks(column, FIT_BYTES)])
+    model.weights = fit_logistic(features.astype(np.float64), labels, ridge=1.0, penalty=penalty)
     return model
 
 
