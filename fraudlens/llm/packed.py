@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text that one group of documents holds at most, apart from a single longer text.
-SLICE_BYTES = 10 << 20
+SLICE_BYTES = 6 << 20
 
 
 def pack(values: np.ndarray) -> bytes:

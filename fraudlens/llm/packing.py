@@ -31,6 +31,8 @@ from fraudlens.llm.text import chunks
 OPENING, BETWEEN_SENTENCES, INSIDE_SENTENCE = 16, 1, 6
 # Sentences longer than this many tokens may be cut between words, about so far apart.
 LONG_SENTENCE, WORD_STEP = 96, 24
+# Text laid end to end at once; its last sequence cannot borrow from the next stretch.
+STRETCH_BYTES = 6 << 20
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
@@ -121,7 +123,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -
     length, the CRC-32 of its ids as little-endian unsigned 32-bit integers,
     the document's tokens, and its sequence and offset there. ``sequence_id``
     is unique, not gapless. Each task packs the rows it reads, so nothing is
-    shuffled; a stretch of about 6 MB of text ends with the only sequence that
+    shuffled; a stretch of ``STRETCH_BYTES`` of text ends with the only sequence that
     cannot borrow from the next.
     """
 
@@ -129,7 +131,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -
         table = _table(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for texts in chunks(batch.column("text")):
+            for texts in chunks(batch.column("text"), STRETCH_BYTES):
                 ids, sizes, starts, bounds = table.ids(texts)
                 # Token positions in the stream, where each text is followed by its end id.
                 after = np.cumsum(sizes)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 
 # Bytes of text handled at once; bounds the memory of a task's arrays.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 # Words longer than this many bytes are hashed one at a time.
 LONG_WORD = 128
 
