@@ -31,7 +31,6 @@ from fraudlens.plans import (
 )
 from fraudlens.session import work_dir
 from fraudlens.streaming import jobs as streams
-from fraudlens.sources import warehouse
 from fraudlens.sources.tables import RAW_TABLES, REFRESH_TABLES, read_table, table_path
 
 
@@ -361,14 +360,13 @@ def flatten_label_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_label_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Current label per transaction after applying deliveries, written as a
-    new version of the merged label table."""
+    """Current label per transaction after upserting the deliveries into a
+    label table that starts from the training labels."""
     labels, updates = _t(spark, root, "fraud_labels", "label_updates")
-    entries, _ = label_updates.flatten_label_updates(updates)
-    merged = label_updates.merge_label_updates(labels, entries)
     table = work_dir(spark, "labels_current")
-    path, _ = warehouse.replace_table(spark, table, lambda p: merged.write.parquet(p))
-    return spark.read.parquet(path)
+    label_updates.start_label_table(labels, table)
+    label_updates.apply_delivery(updates, table)
+    return label_updates.current_labels(spark, table)
 
 
 def label_update_latency(spark: SparkSession, root: str) -> DataFrame:

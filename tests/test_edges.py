@@ -87,6 +87,28 @@ def test_csv_load_equals_parquet(spark, sf001, tmp_path):
         assert loaded.exceptAll(table).count() == table.exceptAll(loaded).count() == 0
 
 
+def test_deliveries_applied_one_by_one_equal_a_full_merge(spark, odd, tmp_path):
+    labels, updates = read_table(spark, odd, "fraud_labels"), read_table(spark, odd, "label_updates")
+    table = str(tmp_path / "labels")
+    label_updates.start_label_table(labels, table)
+    newest = updates.agg({"update_id": "max"}).first()[0]
+    for part in (updates.where(f"update_id = {newest}"), updates.where(f"update_id < {newest}"), updates):
+        label_updates.apply_delivery(part, table)
+    got = label_updates.current_labels(spark, table)
+    want = label_updates.merge_label_updates(labels, label_updates.flatten_label_updates(updates)[0])
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_stored_reports_equal_their_own_queries(spark, odd, tmp_path):
+    tables = [read_table(spark, odd, n) for n in ("transactions", "fraud_labels", "cards", "mcc_codes")]
+    for row in refresh.run_fraud_reports(spark, *tables, str(tmp_path)).collect():
+        kept = warehouse.read_current(spark, str(tmp_path / row.report_name))
+        want = getattr(jobs, row.report_name)(spark, odd)
+        assert kept.count() == row.row_count
+        assert kept.exceptAll(want).count() == want.exceptAll(kept).count() == 0
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     for name in ("label_updates", "transactions", "fraud_labels"):
         read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
