@@ -32,7 +32,7 @@ OPENING, BETWEEN_SENTENCES, INSIDE_SENTENCE = 16, 1, 6
 # Sentences longer than this many tokens may be cut between words, about so far apart.
 LONG_SENTENCE, WORD_STEP = 96, 24
 # Text laid end to end at once; its last sequence cannot borrow from the next stretch.
-STRETCH_BYTES = 6 << 20
+STRETCH_BYTES = 4 << 20
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )

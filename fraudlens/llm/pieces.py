@@ -15,7 +15,9 @@ import numpy as np
 from fraudlens.llm.text import _SPACE, Texts, ragged, span_hashes
 
 # Pieces kept by one Python worker; about 40 bytes each. A full table is started anew.
-TABLE_PIECES = 3_000_000
+TABLE_PIECES = 1_500_000
+# Pieces handed to the encoder at once: encoders return objects of about a kilobyte for each.
+ENCODED_AT_ONCE = 4096
 
 
 def cut(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,10 +47,14 @@ class PieceTable:
         self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.values = np.zeros(0, np.uint32)
 
-    def _add(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = self.encode(pieces)
-        sizes = np.fromiter(map(len, found), np.int32, len(found))
-        values = np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
+    def _add(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        sizes, parts = np.zeros(len(keys), np.int32), []
+        for a in range(0, len(keys), ENCODED_AT_ONCE):
+            b = min(a + ENCODED_AT_ONCE, len(keys))
+            found = self.encode([data[s:e].tobytes().decode() for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist(), strict=True)])
+            sizes[a:b] = list(map(len, found))
+            parts.append(np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes[a:b].sum())))
+        values = np.concatenate(parts)
         at = len(self.values) + np.cumsum(sizes) - sizes
         self.values = np.concatenate([self.values, values])
         keys = np.concatenate([self.keys, keys])
@@ -64,8 +70,7 @@ class PieceTable:
         at = np.searchsorted(self.keys, keys)
         new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != keys if len(self.keys) else np.ones(len(keys), bool))
         if len(new):
-            raw = texts.data.tobytes()
-            self._add(keys[new], [raw[s:e].decode() for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+            self._add(keys[new], texts.data, starts[first[new]], ends[first[new]])
             at = np.searchsorted(self.keys, keys)
         at = at[inverse]
         sizes = self.sizes[at]

@@ -11,6 +11,7 @@ newline, vertical tab, form feed and carriage return.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -72,6 +73,17 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+# GNU's allocator keeps freed memory unless asked; others have no such call.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give back what earlier chunks no longer use: Python workers outlive their tasks, and share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
     """Split a string column into chunks of about ``limit`` bytes; nulls are empty texts, no text is cut."""
     if isinstance(column, pa.ChunkedArray):
@@ -87,6 +99,7 @@ def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iter
     while i < n:
         j = min(n, max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, side="right")) - 1))
         base = offsets[i]
+        release_memory()
         yield Texts(data[base : offsets[j]], offsets[i:j] - base, offsets[i + 1 : j + 1] - base, i)
         i = j
 
