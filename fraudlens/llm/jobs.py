@@ -47,8 +47,9 @@ def filter_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens."""
-    return packing.pack(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    """Pack all documents into sequences of 1024 tokens; a CRC-32 stands for the ids of each piece."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ cost no more than their opening and cuts.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import deque
 from collections.abc import Iterator
 
@@ -34,7 +33,7 @@ LONG_SENTENCE, WORD_STEP = 96, 24
 # Text laid end to end at once; its last sequence cannot borrow from the next stretch.
 STRETCH_BYTES = 4 << 20
 SCHEMA = (
-    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
@@ -120,8 +119,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -
     come. An empty table gives no rows.
 
     One row per piece of a document: where it starts in the document, its
-    length, the CRC-32 of its ids as little-endian unsigned 32-bit integers,
-    the document's tokens, and its sequence and offset there. ``sequence_id``
+    length, its ``ids`` as little-endian unsigned 32-bit integers one after
+    another, the document's tokens, and its sequence and offset there. ``sequence_id``
     is unique, not gapless. Each task packs the rows it reads, so nothing is
     shuffled; a stretch of ``STRETCH_BYTES`` of text ends with the only sequence that
     cannot borrow from the next.
@@ -155,19 +154,19 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -
                 doc = np.searchsorted(ends, stops)
                 window = np.searchsorted(cuts, stops)
                 first = ends[doc] - in_text[doc] - 1
-                raw = memoryview(stream.tobytes())
-                crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(begins.tolist(), stops.tolist(), strict=True)]
+                raw = stream.tobytes()
+                pieces = [raw[4 * a : 4 * b] for a, b in zip(begins.tolist(), stops.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(texts.first, len(texts)).take(pa.array(doc)),
                         pa.array(begins - first),
                         pa.array(stops - begins),
-                        pa.array(crc, pa.int64()),
+                        pa.array(pieces, pa.binary()),
                         pa.array(in_text[doc] + 1),
                         pa.array(sequence + window),
                         pa.array(begins - np.append(0, cuts[:-1])[window]),
                     ],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
                 )
                 sequence += len(cuts)
 

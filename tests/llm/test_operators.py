@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fraudlens.llm import bpe, near_copies, outliers, packing, repeats, toxicity, warc
+from fraudlens.llm import bpe, jobs, near_copies, outliers, packing, repeats, toxicity, warc
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.compression_quality import score_quality
 from fraudlens.llm.fingerprints import fingerprint, likeness
@@ -106,16 +106,20 @@ def test_encoding_equals_the_library(docs):
     assert collected(bpe.round_trip(docs, path)) == sorted(want, key=str)
 
 
-def test_packing_holds_every_token_once(docs):
+def test_packing_holds_every_token_once(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    unique.write.parquet(f"{tmp_path}/documents.parquet")
+    unique = spark.read.parquet(f"{tmp_path}/documents.parquet")
     pieces = packing.pack(unique, path).toPandas()
+    digests = jobs.pack_documents(spark, str(tmp_path)).toPandas().set_index(["doc_id", "start"]).ids_crc32
     for r in unique.collect():
         ids, at = [*library.encode(r.text or "", add_special_tokens=False).ids, 0], 0
         for p in pieces[pieces.doc_id == r.doc_id].sort_values("start").itertuples():
             assert (p.start, p.doc_tokens) == (at, len(ids))
-            assert p.ids_crc32 == zlib.crc32(struct.pack(f"<{p.length}I", *ids[at : at + p.length]))
+            own = struct.pack(f"<{p.length}I", *ids[at : at + p.length])
+            assert (p.ids, digests[p.doc_id, p.start]) == (own, zlib.crc32(own))
             at += p.length
         assert at == len(ids)
     pieces = pieces.sort_values(["sequence_id", "offset"])
