@@ -8,27 +8,33 @@ which all neighbours agree is the one the merges give, so a dead end is left
 by trying the next shorter token. Agreement of a pair is computed once and
 kept in a table.
 
-``decode`` copies token texts out of one buffer by an offset table.
+``Decoder`` copies token texts out of one buffer by an offset table.
+
+``encode`` and ``decode`` apply them to tables.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
 from fraudlens.llm.pieces import PieceTable
-from fraudlens.llm.text import chunks, ragged
+from fraudlens.llm.schema import added
+from fraudlens.llm.text import chunks, release_memory
 
 NEVER = 1 << 60
 # Words whose ids an encoder keeps; a full table is started anew.
 KEPT_WORDS = 300_000
+# Ids decoded at once; bounds the memory of a task's arrays.
+DECODED_AT_ONCE = 1 << 19
 
 
 class Encoder:
@@ -73,12 +79,6 @@ class Encoder:
         self.length = {i: len(t) for t, i in reachable}
         self.agree: dict[tuple[int, int], bool] = {}
         self.words: dict[str, list[int]] = {}
-        texts = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
-        for t, i in [*vocab.items(), *self.special.items()]:
-            texts[i] = t.encode()
-        self.sizes = np.array([len(t) for t in texts])
-        self.offsets = np.cumsum(self.sizes) - self.sizes
-        self.buffer = np.frombuffer(b"".join(texts), np.uint8)
 
     def compatible(self, a: int, b: int) -> bool:
         """Would merging the joined texts of two tokens give just these two tokens?
@@ -160,6 +160,21 @@ class Encoder:
         at, _, s = min(hits)
         return [*self.plain(text[:at]), self.special[s], *self.encode(text[at + len(s) :])]
 
+
+class Decoder:
+    """Token texts of a vocabulary file, by id."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        pairs = [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]
+        texts = [b""] * (1 + max(i for _, i in pairs))
+        for t, i in pairs:
+            texts[i] = t.encode()
+        self.sizes = np.array([len(t) for t in texts])
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+        self.buffer = np.frombuffer(b"".join(texts), np.uint8)
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token texts of each id range joined by one space: all bytes, and their bounds per range."""
         sizes = self.sizes[ids]
@@ -174,49 +189,74 @@ class Encoder:
         return out, at[bounds]
 
 
-_loaded: dict[str, tuple[Encoder, PieceTable]] = {}
+_encoders: dict[str, PieceTable] = {}
+_decoders: dict[str, Decoder] = {}
 
 
-def _load(path: str) -> tuple[Encoder, PieceTable]:
+def _encoder(path: str) -> PieceTable:
     """One encoder and piece table for each Python worker."""
-    if path not in _loaded:
+    if path not in _encoders:
         encoder = Encoder(path)
-        _loaded[path] = encoder, PieceTable(lambda pieces: [encoder.encode(p) for p in pieces])
-    return _loaded[path]
+        _encoders[path] = PieceTable(lambda pieces: [encoder.encode(p) for p in pieces])
+    return _encoders[path]
 
 
-SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+def _decoder(path: str) -> Decoder:
+    if path not in _decoders:
+        _decoders[path] = Decoder(path)
+    return _decoders[path]
 
 
-def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode every text and decode the ids again; returns the digests of both.
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids of every text: doc_id, n_tokens and ``ids``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null
     text counts as empty and has no tokens; repeated rows give repeated
     results. ``tokenizer`` is a vocabulary file present on every machine.
-    ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers,
-    ``decoded_sha256`` the decoded text in UTF-8. No shuffle is needed.
+    ``ids`` holds little-endian unsigned 32-bit integers one after another. No
+    shuffle is needed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = _load(tokenizer)
+        table = _encoder(tokenizer)
         for batch in batches:
             for texts in chunks(batch.column("text"), 2 << 20):
                 ids, sizes, _, bounds = table.ids(texts)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])[bounds]
-                raw = memoryview(ids.astype("<u4").tobytes())
-                decoded, ends = encoder.decode(ids, bounds)
-                decoded = memoryview(decoded.tobytes())
-                spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
-                places = zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)
+                raw = ids.astype("<u4").tobytes()
+                own = [raw[4 * a : 4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(texts.first, len(texts)),
-                        pa.array(np.diff(bounds)),
-                        pa.array([hashlib.sha256(raw[4 * a : 4 * b]).hexdigest() for a, b in spans]),
-                        pa.array([hashlib.sha256(decoded[a : max(a, b - 1)]).hexdigest() for a, b in places]),
-                    ],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                    [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(np.diff(bounds)), pa.array(own, pa.binary())],
+                    ["doc_id", "n_tokens", "ids"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids binary")
+
+
+def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Add ``text``, what the ``ids`` of every row stand for, to the columns of ``encoded``.
+
+    ``ids`` is a column as ``encode`` gives it; null ids are decoded like none,
+    to an empty text. A column ``text`` of ``encoded`` is replaced.
+    """
+    encoded = encoded.drop("text")
+    schema = added(encoded, StringType(), "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = _decoder(tokenizer)
+        for batch in batches:
+            column = batch.column("ids").fill_null(b"")
+            ends = np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64)) // 4
+            first = 0
+            while first < len(column):
+                before = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, before + DECODED_AT_ONCE, side="right")))
+                release_memory()
+                ids = np.frombuffer(b"".join(column.slice(first, last - first).to_pylist()), "<u4")
+                data, at = decoder.decode(ids, np.append(before, ends[first:last]) - before)
+                raw = data.tobytes()
+                texts = [raw[a : max(a, b - 1)].decode() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, pa.array(texts, pa.string())], schema.names)
+                first = last
+
+    return encoded.mapInArrow(run, schema)

@@ -89,4 +89,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+    vocabulary = tokenizer("word_bpe_49k.json")
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    text = F.col("text").cast("binary")
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))

@@ -95,15 +95,20 @@ def test_components(spark):
     assert collected(connected_components(links)) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
 
 
-def test_encoding_equals_the_library(docs):
+def test_encoding_equals_the_library(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(bpe, "DECODED_AT_ONCE", 100)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    want = []
+    want, digests = [], []
     for r in docs.collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         text = library.decode(ids, skip_special_tokens=False)
-        want.append((r.doc_id, len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
-    assert collected(bpe.round_trip(docs, path)) == sorted(want, key=str)
+        raw = struct.pack(f"<{len(ids)}I", *ids)
+        want.append((r.doc_id, len(ids), raw, text))
+        digests.append((r.doc_id, len(ids), hashlib.sha256(raw).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
+    assert collected(bpe.decode(bpe.encode(docs, path), path)) == sorted(want, key=str)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert collected(jobs.encode_and_decode(spark, str(tmp_path))) == sorted(digests, key=str)
 
 
 def test_packing_holds_every_token_once(spark, docs, tmp_path):
