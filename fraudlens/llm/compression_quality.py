@@ -66,7 +66,7 @@ def fit(texts: list[str], labels: np.ndarray) -> QualityModel | None:
     dictionaries = []
     for kind in (0, 1):
         own = [t for t, y, f in zip(raw, labels, first, strict=True) if f and y == kind]
-        pieces = [t[a : a + SAMPLE_BYTES] for t in own for a in range(0, min(len(t), 4 * SAMPLE_BYTES), SAMPLE_BYTES)]
+        pieces = [t[a : a + SAMPLE_BYTES] for t in own for a in range(0, len(t), SAMPLE_BYTES)]
         try:
             dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes())
         except (zstandard.ZstdError, ValueError):

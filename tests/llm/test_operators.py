@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from fraudlens.llm import bpe, jobs, near_copies, outliers, packing, repeats, toxicity, warc
 from fraudlens.llm.components import connected_components
-from fraudlens.llm.compression_quality import score_quality
+from fraudlens.llm.compression_quality import fit, score_quality
 from fraudlens.llm.fingerprints import fingerprint, likeness
 from fraudlens.llm.url_rules import Rule, judge_urls
 
@@ -194,6 +194,15 @@ def test_quality_scores_unseen_documents(spark):
     assert empty.count() == 0
 
 
+def test_quality_learns_from_the_end_of_texts():
+    rng = random.Random(6)
+    clean = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    # Made-up junk that begins after 3,500 bytes of clean text.
+    rows = [(clean(500) + (" CLICK HERE TO WIN A PRIZE" * 20 if i // 2 % 2 else clean(70)), 1 - i // 2 % 2) for i in range(200)]
+    model = fit([t for t, _ in rows], np.array([y for _, y in rows], float))
+    assert [b"TO WIN A PRIZE" in d for d in model.dictionaries] == [True, False]
+
+
 def test_toxicity_ignores_who_is_mentioned():
     rng = random.Random(5)
     filler = lambda: [rng.choice(["table", "walks", "green", "slowly", "paper"]) for _ in range(12)]
