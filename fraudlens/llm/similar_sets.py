@@ -49,15 +49,20 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     """Signatures of every set and the number of the set each belongs to.
 
     Set ``i`` holds the distinct hashes ``elements[bounds[i]:bounds[i + 1]]``. A
-    set belongs to the band of its size, and also to the next lower one if that
-    has sets small enough to be similar to it.
+    set belongs to the band of its size, and also to every lower one whose largest
+    sets can be similar to it.
     """
     sizes = np.diff(bounds)
     table = bands(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(table[:, 0], sizes, side="right") - 1
     member = np.flatnonzero(own >= 0)
-    below = member[(own[member] > 0) & (100 * table[own[member] - 1, 1] >= percent * sizes[member])]
-    owner, band = np.concatenate([member, below]), np.concatenate([own[member], own[below] - 1])
+    owners, joined = [member], [own[member]]
+    while len(owners[-1]):
+        below, next_lower = owners[-1], joined[-1] - 1
+        near = (next_lower >= 0) & (100 * table[next_lower, 1] >= percent * sizes[below])
+        owners.append(below[near])
+        joined.append(next_lower[near])
+    owner, band = np.concatenate(owners), np.concatenate(joined)
     found, whose = [], []
     for deal in range(DEALS):
         if not len(owner):

@@ -18,6 +18,7 @@ from fraudlens.llm import bpe, jobs, near_copies, outliers, packing, repeats, to
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.compression_quality import fit, score_quality
 from fraudlens.llm.fingerprints import fingerprint, likeness
+from fraudlens.llm.similar_sets import signatures
 from fraudlens.llm.url_rules import Rule, judge_urls
 
 ODD = [None, "", " \n\t", "one", "ÄÖ ü\nÄÖ ü\n", "a " * 300, "x" * 5000, "<|endoftext|> it's </w> 12\x1c3 　 ok"]
@@ -90,6 +91,16 @@ def test_near_copies_match_brute_force(docs, monkeypatch, block):
     assert collected(near_copies.near_copies(docs, percent=85, shingle=4)) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 75, 85])
+def test_similar_sets_of_all_sizes_share_a_signature(percent):
+    rng = np.random.default_rng(7)
+    for large in range(2, 200):
+        small = -(-large * percent // 100)
+        elements = rng.integers(0, 1 << 63, large, dtype=np.uint64)
+        found, owner = signatures(np.concatenate([elements[:small], elements]), np.array([0, small, small + large]), percent)
+        assert small == large or np.intersect1d(found[owner == 0], found[owner == 1]).size
+
+
 def test_components(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (9, 8), (5, 5), (None, 4), (3, 1)], "a long, b long")
     assert collected(connected_components(links)) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
