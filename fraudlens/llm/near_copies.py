@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components
-from fraudlens.llm.packed import binaries, groups, pack, unpack
+from fraudlens.llm.packed import binaries, groups, pack, text_bytes, unpack
 from fraudlens.llm.similar_sets import signatures
 from fraudlens.llm.text import Texts, chunks, mix, window_starts, windows, words
 from fraudlens.session import work_dir
 
+GROUP_BYTES = 16 << 20  # of text whose signatures meet in one task at most, on average
 BLOCK = 1024  # sets of one group compared at once with as many others
 COLUMNS = 4096
 PART_BITS = 32768  # of one of Spark's bitmaps
@@ -121,6 +122,12 @@ def _marks(ids: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def group_count(docs: DataFrame) -> int:
+    """Groups that signatures are dealt into: one for each shuffle partition, and more where the text needs them."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(8, partitions, text_bytes(docs) // GROUP_BYTES + 1)
+
+
 def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
     """Classes of documents that chains of similar pairs connect.
 
@@ -135,7 +142,7 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = group_count(docs)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0

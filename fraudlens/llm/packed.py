@@ -54,13 +54,16 @@ def binaries(table: pa.Table, name: str) -> list[bytes]:
     return table.column(name).to_pylist()
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return int(docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
+
+
 def in_slices(docs: DataFrame, keep: bool = False, limit: int = SLICE_BYTES) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and a ``slice`` number that deals documents into groups of about ``limit`` bytes.
 
     With ``keep`` a struct ``rest`` holds all other columns.
     """
-    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    count = int(total) // limit + 1
+    count = text_bytes(docs) // limit + 1
     key = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
     rest = [F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c not in ("doc_id", "text"))).alias("rest")] if keep else []
     return docs.select("doc_id", "text", key.alias("slice"), *rest), count

@@ -101,6 +101,12 @@ def test_similar_sets_of_all_sizes_share_a_signature(percent):
         assert small == large or np.intersect1d(found[owner == 0], found[owner == 1]).size
 
 
+def test_more_text_is_dealt_into_more_groups(docs, monkeypatch):
+    monkeypatch.setattr(near_copies, "GROUP_BYTES", 1000)
+    size = sum(len((r.text or "").encode()) for r in docs.collect())
+    assert near_copies.group_count(docs) == size // 1000 + 1 > 8
+
+
 def test_components(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (9, 8), (5, 5), (None, 4), (3, 1)], "a long, b long")
     assert collected(connected_components(links)) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
