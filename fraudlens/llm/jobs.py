@@ -12,8 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import bpe, packing, warc
+from fraudlens.llm import bpe, centroids, packing, warc
+from fraudlens.llm.collocations import collocations
 from fraudlens.llm.compression_quality import score_quality
+from fraudlens.llm.contamination import contamination
 from fraudlens.llm.learning import fold
 from fraudlens.llm.near_copies import near_copies
 from fraudlens.llm.outliers import judge
@@ -93,3 +95,31 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
     text = F.col("text").cast("binary")
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))
+
+
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten consecutive words of a benchmark item, and the items found."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = contamination(docs, items, work_dir(spark, "contamination"))
+    listed = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), listed.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(read_table(spark, folder, "documents"), work_dir(spark, "collocations"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, after five rounds, with the squared distances and their sums."""
+    work = work_dir(spark, "centroids")
+    vectors = centroids.whole_vectors(read_table(spark, folder, "embeddings"), size=64, scale=256)
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    assigned, final = centroids.cluster_vectors(vectors, centroids.first_centroids(vectors, 40, order), work)
+    # One row per centroid.
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()
+    rows = [(r.cluster, r.inertia, sum(x.inertia for x in sums), centroids.digest(final[r.cluster])) for r in sums]
+    named = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
