@@ -1,14 +1,14 @@
 """Mine collocations: phrases that occur far more often than their parts suggest.
 
-Counting every phrase of up to four words would send most of the text several
-times over. A phrase can only be frequent if all word pairs in it are, so pairs
-are counted first:
-
-1. Documents are dealt into slices. Every slice sends the hashes of its word
-   pairs with their counts, packed and sorted, and hears back which are frequent.
-2. Slices count words and the phrases that consist of frequent pairs, and Spark
-   adds the counts up by the phrases' text. 64-bit hashes stand for phrases only
-   within a slice.
+Counting the text of every phrase of up to four words would send most documents
+several times over, but few phrases are frequent. So short hashes are counted first:
+
+1. Documents are dealt into slices. Every slice sends the hashes of its words and
+   word pairs with their counts, sorted and packed, and hears back which are frequent.
+   The same is done for longer phrases, of which only those made of frequent pairs count.
+   Hashes that clash can let a rare phrase pass, but never stop a frequent one.
+2. Slices count the phrases that are left, and Spark adds the counts up by the
+   phrases' text, which drops those that passed by a clash.
 3. The frequent phrases form a count stream. It is merge-joined with itself in
    prefix order (by the first part of each phrase) and in suffix order (by the rest)
    for the counts of both parts, and for the counts of the phrases one word longer.
@@ -17,6 +17,9 @@ are counted first:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.packed import binaries, pack, text_bytes, unpack
 from fraudlens.llm.text import Texts, Words, chunks, mix, ragged, span_hashes, words
 
-SLICE_BYTES = 6 << 20  # text of one slice, apart from a single longer text
+SLICE_BYTES = 10 << 20  # text of one slice, apart from a single longer text
 LONGEST = 4
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\v\f\r"]] = True
@@ -43,22 +46,59 @@ def pieces(texts: Texts) -> tuple[Words, np.ndarray]:
     return w, np.cumsum(breaks)[w.starts] + w.owner() if len(w.starts) else np.zeros(0, np.int64)
 
 
-def phrase_starts(piece: np.ndarray, size: int) -> np.ndarray:
-    """Words at which a phrase of ``size`` words begins that lies in one piece."""
-    if len(piece) < size:
-        return np.zeros(0, np.int64)
-    return np.flatnonzero(piece[size - 1 :] == piece[: len(piece) - size + 1])
+@dataclass
+class Slice:
+    """A slice's words, and keys that tell its phrases apart."""
+
+    texts: Texts
+    words: Words
+    piece: np.ndarray
+    lang: pa.Array
+    langs: np.ndarray  # hash of each text's language
+
+    @staticmethod
+    def read(table: pa.Table) -> Slice:
+        texts = next(chunks(table.column("text"), 1 << 62))
+        lang = table.column("lang").combine_chunks()
+        names = next(chunks(lang, 1 << 62))
+        return Slice(texts, *pieces(texts), lang, span_hashes(names.data, names.starts, names.ends))
+
+    def phrases(self, longest: int, known: np.ndarray, settled: int, shift: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, first words and keys of the phrases that may be frequent.
+
+        ``known`` has the shortened keys of all frequent phrases of up to ``settled``
+        words; a longer one has to begin and end with a phrase that is left.
+        """
+        hashes, total = self.words.hashes, len(self.words.hashes)
+        starts, keys = np.arange(total), mix(self.langs[self.words.owner()], hashes)
+        shorter = np.ones(total, bool)
+        for size in range(1, longest + 1):
+            if size > 1:
+                inside = starts + size - 1 < total
+                starts, keys = starts[inside], keys[inside]
+                inside = (self.piece[starts + size - 1] == self.piece[starts]) & shorter[starts + 1]
+                starts, keys = starts[inside], keys[inside]
+                keys = mix(keys, hashes[starts + size - 1])
+            if size <= settled:
+                frequent = _among(keys >> np.uint64(shift), known)
+                starts, keys = starts[frequent], keys[frequent]
+            shorter = np.zeros(total, bool)
+            shorter[starts] = True
+            yield size, starts, keys
+
+
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are in ``known``, which is sorted."""
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
 
 
-def _slice(table: pa.Table) -> tuple[Texts, Words, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """A slice's texts, their words and pieces, where word pairs begin and the pairs' keys, and the languages."""
-    texts = next(chunks(table.column("text"), 1 << 62))
-    w, piece = pieces(texts)
-    lang = table.column("lang").combine_chunks()
-    names = next(chunks(lang, 1 << 62))
-    own = span_hashes(names.data, names.starts, names.ends)[w.owner()]
-    at = phrase_starts(piece, 2)
-    return texts, w, piece, at, mix(mix(own[at], w.hashes[at]), w.hashes[at + 1]), lang
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Rising keys as their differences, first all lowest bytes and last all highest ones, which are zero and compress to nothing."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_sorted(raw: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<u8").ravel())
 
 
 def _phrases(texts: Texts, w: Words, starts: np.ndarray, size: int) -> pa.Array:
@@ -76,83 +116,76 @@ def _phrases(texts: Texts, w: Words, starts: np.ndarray, size: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of every distinct key, and how often it comes."""
-    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-    return first, counts
-
-
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     """Occurrences of words and phrases of up to ``LONGEST`` words: lang, phrase, n.
 
-    All phrases that occur ``least`` times or more in their language are there, and all
-    words with that many occurrences. The empty phrase counts all words of a language.
+    All with ``least`` occurrences or more in their language are there. The empty
+    phrase counts all words of a language.
     """
-    count = text_bytes(docs) // SLICE_BYTES + 1
+    size = text_bytes(docs)
+    count = size // SLICE_BYTES + 1
+    shift = max(0, 56 - size.bit_length())  # keys grow with the text, so that few of them clash
     deal = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     sliced = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", deal.alias("slice")).where("text != ''")
 
-    def send_pairs(table: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_slice(table)[4], return_counts=True)
+    def send(table: pa.Table, longest: int, known: np.ndarray, settled: int) -> pa.Table:
+        found = [keys >> np.uint64(shift) for _, _, keys in Slice.read(table).phrases(longest, known, settled, shift)]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
         # Keys are in order, so every bucket is one stretch; only buckets that occur are visited.
-        bucket = ((keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+        bucket = ((keys << np.uint64(shift) >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(keys)])
         spans = list(zip(starts.tolist(), np.append(starts[1:], len(keys)).tolist(), strict=True))
-        own = table.column("slice")[0].as_py()
         return pa.table(
             {
                 "bucket": pa.array(bucket[starts].astype(np.int32)),
-                "slice": pa.array(np.full(len(starts), own, np.int32)),
-                "keys": pa.array([pack(keys[a:b]) for a, b in spans], pa.binary()),
+                "slice": pa.array(np.full(len(starts), table.column("slice")[0].as_py(), np.int32)),
+                "keys": pa.array([_pack_sorted(keys[a:b]) for a, b in spans], pa.binary()),
                 "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary()),
             }
         )
 
-    def frequent_pairs(table: pa.Table) -> pa.Table:
-        keys = [unpack(k, np.uint64) for k in binaries(table, "keys")]
-        counts = np.concatenate([unpack(c) for c in binaries(table, "counts")])
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [_unpack_sorted(k) for k in binaries(table, "keys")]
         known, number = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.concatenate([unpack(c) for c in binaries(table, "counts")])
         total = np.zeros(len(known), np.int64)
         np.add.at(total, number, counts)
         enough = np.split(total[number] >= least, np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"slice": table.column("slice"), "keys": pa.array([pack(k[e]) for k, e in zip(keys, enough, strict=True)], pa.binary())})
+        return pa.table({"slice": table.column("slice"), "keys": pa.array([_pack_sorted(k[e]) for k, e in zip(keys, enough, strict=True)], pa.binary())})
+
+    def heard(table: pa.Table) -> np.ndarray:
+        return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_unpack_sorted, binaries(table, "keys"))]))
+
+    def send_pairs(table: pa.Table) -> pa.Table:
+        return send(table, 2, np.zeros(0, np.uint64), 0)
+
+    def send_longer(left: pa.Table, right: pa.Table) -> pa.Table:
+        return send(left, LONGEST, heard(right), 2)
 
     def count_slice(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left):
-            return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        texts, w, piece, at, pairs, lang = _slice(left)
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(unpack(k, np.uint64) for k in binaries(right, "keys"))]))
-        owner = w.owner()
-        own = next(chunks(lang, 1 << 62))
-        own = span_hashes(own.data, own.starts, own.ends)
+        part, known = Slice.read(left), heard(right)
         # Every language's words together, under the empty phrase.
-        first, number = np.unique(own, return_index=True, return_inverse=True)[1:]
-        totals = np.bincount(number, np.diff(w.bounds), len(first)).astype(np.int64)
-        out = [(lang.take(pa.array(first)), pa.array([""] * len(first)), totals)]
-        keys = mix(own[owner], w.hashes)
-        starts = np.arange(len(keys))
-        frequent = np.zeros(len(keys) + LONGEST, bool)
-        if len(known):
-            frequent[at] = known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs
-        for size in range(1, LONGEST + 1):
-            if size > 1:
-                # The phrase one word shorter is frequent pair by pair, and so is its last pair.
-                longer = frequent[starts + size - 2] & (starts + size - 1 < len(piece))
-                starts, keys = starts[longer], keys[longer]
-                keys = mix(keys, w.hashes[starts + size - 1])
-            first, counts = _counted(keys)
+        _, first, number = np.unique(part.langs, return_index=True, return_inverse=True)
+        totals = np.bincount(number, np.diff(part.words.bounds), len(first)).astype(np.int64)
+        out, owner = [(part.lang.take(pa.array(first)), pa.array([""] * len(first)), totals)], part.words.owner()
+        for size, starts, keys in part.phrases(LONGEST, known, LONGEST, shift):
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
             chosen = starts[first]
-            out.append((lang.take(pa.array(owner[chosen])), _phrases(texts, w, chosen, size), counts))
+            out.append((part.lang.take(pa.array(owner[chosen])), _phrases(part.texts, part.words, chosen, size), counts))
+        columns = zip(*out, strict=True)
         return pa.table(
             {
-                "lang": pa.chunked_array([x for x, _, _ in out], pa.string()),
-                "phrase": pa.chunked_array([x for _, x, _ in out], pa.string()),
-                "n": pa.chunked_array([pa.array(x, pa.int64()) for _, _, x in out]),
+                "lang": pa.chunked_array(next(columns), pa.string()),
+                "phrase": pa.chunked_array(next(columns), pa.string()),
+                "n": pa.chunked_array([pa.array(x, pa.int64()) for x in next(columns)]),
             }
         )
 
-    frequent = sliced.groupBy("slice").applyInArrow(send_pairs, SENT).groupBy("bucket").applyInArrow(frequent_pairs, FREQUENT)
-    counted = sliced.groupBy("slice").cogroup(frequent.groupBy("slice")).applyInArrow(count_slice, COUNTS)
+    slices = sliced.groupBy("slice")
+    frequent = slices.applyInArrow(send_pairs, SENT).groupBy("bucket").applyInArrow(answer, FREQUENT)
+    longer = slices.cogroup(frequent.groupBy("slice")).applyInArrow(send_longer, SENT)
+    frequent = longer.groupBy("bucket").applyInArrow(answer, FREQUENT)
+    counted = slices.cogroup(frequent.groupBy("slice")).applyInArrow(count_slice, COUNTS)
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
