@@ -1,14 +1,13 @@
 """Mine collocations: phrases that occur far more often than their parts suggest.
 
 Counting the text of every phrase of up to four words would send most documents
-several times over, but few phrases are frequent. So short hashes are counted first:
-
-1. Documents are dealt into slices. Every slice sends the hashes of its words and
-   word pairs with their counts, sorted and packed, and hears back which are frequent.
-   The same is done for longer phrases, of which only those made of frequent pairs count.
-   Hashes that clash can let a rare phrase pass, but never stop a frequent one.
-2. Slices count the phrases that are left, and Spark adds the counts up by the
-   phrases' text, which drops those that passed by a clash.
+several times over, but few phrases are frequent. So sorted streams of hashes are counted:
+
+1. Documents are dealt into slices. Every slice sends short hashes of its words and
+   word pairs with their counts, and hears back which are frequent. Short hashes that
+   clash can let a rare pair pass, but never stop a frequent one.
+2. Longer phrases are frequent only if all their pairs are. What is left is counted by
+   64-bit hashes, and one of the slices that hold a frequent phrase is asked for its text.
 3. The frequent phrases form a count stream. It is merge-joined with itself in
    prefix order (by the first part of each phrase) and in suffix order (by the rest)
    for the counts of both parts, and for the counts of the phrases one word longer.
@@ -34,6 +33,7 @@ _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\v\f\r"]] = True
 SENT = "bucket int, slice int, keys binary, counts binary"
 FREQUENT = "slice int, keys binary"
+COUNTED = "slice int, keys binary, counts binary"
 COUNTS = "lang string, phrase string, n bigint"
 
 
@@ -128,9 +128,8 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     deal = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     sliced = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", deal.alias("slice")).where("text != ''")
 
-    def send(table: pa.Table, longest: int, known: np.ndarray, settled: int) -> pa.Table:
-        found = [keys >> np.uint64(shift) for _, _, keys in Slice.read(table).phrases(longest, known, settled, shift)]
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    def send(found: list[np.ndarray], own: int, shift: int = 0) -> pa.Table:
+        keys, counts = np.unique(np.concatenate(found) >> np.uint64(shift), return_counts=True)
         # Keys are in order, so every bucket is one stretch; only buckets that occur are visited.
         bucket = ((keys << np.uint64(shift) >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(keys)])
@@ -138,40 +137,64 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
         return pa.table(
             {
                 "bucket": pa.array(bucket[starts].astype(np.int32)),
-                "slice": pa.array(np.full(len(starts), table.column("slice")[0].as_py(), np.int32)),
+                "slice": pa.array(np.full(len(starts), own, np.int32)),
                 "keys": pa.array([_pack_sorted(keys[a:b]) for a, b in spans], pa.binary()),
                 "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary()),
             }
         )
 
-    def answer(table: pa.Table) -> pa.Table:
+    def received(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """The keys that every slice sent; and of all distinct keys the first place, the number at each place, and the total."""
         keys = [_unpack_sorted(k) for k in binaries(table, "keys")]
-        known, number = np.unique(np.concatenate(keys), return_inverse=True)
+        _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         counts = np.concatenate([unpack(c) for c in binaries(table, "counts")])
-        total = np.zeros(len(known), np.int64)
+        total = np.zeros(len(first), np.int64)
         np.add.at(total, number, counts)
-        enough = np.split(total[number] >= least, np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"slice": table.column("slice"), "keys": pa.array([_pack_sorted(k[e]) for k, e in zip(keys, enough, strict=True)], pa.binary())})
+        return keys, first, number, total
 
     def heard(table: pa.Table) -> np.ndarray:
-        return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_unpack_sorted, binaries(table, "keys"))]))
+        return np.concatenate([np.zeros(0, np.uint64), *map(_unpack_sorted, binaries(table, "keys"))])
 
     def send_pairs(table: pa.Table) -> pa.Table:
-        return send(table, 2, np.zeros(0, np.uint64), 0)
+        found = Slice.read(table).phrases(2, np.zeros(0, np.uint64), 0, shift)
+        return send([keys for _, _, keys in found], table.column("slice")[0].as_py(), shift)
+
+    def frequent_pairs(table: pa.Table) -> pa.Table:
+        keys, _, number, total = received(table)
+        enough = np.split(total[number] >= least, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"slice": table.column("slice"), "keys": pa.array([_pack_sorted(k[e]) for k, e in zip(keys, enough, strict=True)], pa.binary())})
 
-    def send_longer(left: pa.Table, right: pa.Table) -> pa.Table:
-        return send(left, LONGEST, heard(right), 2)
+    def send_phrases(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = Slice.read(left).phrases(LONGEST, np.sort(heard(right)), 2, shift)
+        return send([keys for _, _, keys in found], left.column("slice")[0].as_py())
+
+    def frequent_phrases(table: pa.Table) -> pa.Table:
+        keys, first, _, total = received(table)
+        first, total = first[total >= least], total[total >= least]
+        # Each phrase goes back to the first slice that sent it, in the order of the keys.
+        row = np.searchsorted(np.cumsum([len(k) for k in keys]), first, side="right")
+        keys, rows = np.concatenate(keys)[first], np.unique(row)
+        return pa.table(
+            {
+                "slice": table.column("slice").take(pa.array(rows)),
+                "keys": pa.array([_pack_sorted(keys[row == r]) for r in rows], pa.binary()),
+                "counts": pa.array([pack(total[row == r]) for r in rows], pa.binary()),
+            }
+        )
 
-    def count_slice(left: pa.Table, right: pa.Table) -> pa.Table:
+    def name_phrases(left: pa.Table, right: pa.Table) -> pa.Table:
         part, known = Slice.read(left), heard(right)
+        order = np.argsort(known)
+        known, total = known[order], np.concatenate([np.zeros(0, np.int64), *map(unpack, binaries(right, "counts"))])[order]
         # Every language's words together, under the empty phrase.
         _, first, number = np.unique(part.langs, return_index=True, return_inverse=True)
-        totals = np.bincount(number, np.diff(part.words.bounds), len(first)).astype(np.int64)
-        out, owner = [(part.lang.take(pa.array(first)), pa.array([""] * len(first)), totals)], part.words.owner()
-        for size, starts, keys in part.phrases(LONGEST, known, LONGEST, shift):
-            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            chosen = starts[first]
-            out.append((part.lang.take(pa.array(owner[chosen])), _phrases(part.texts, part.words, chosen, size), counts))
+        words_in = np.bincount(number, np.diff(part.words.bounds), len(first)).astype(np.int64)
+        out, owner = [(part.lang.take(pa.array(first)), pa.array([""] * len(first)), words_in)], part.words.owner()
+        for size, starts, keys in part.phrases(LONGEST, known, 0, 0):
+            asked = np.flatnonzero(_among(keys, known))
+            keys, first = np.unique(keys[asked], return_index=True)
+            chosen = starts[asked[first]]
+            out.append((part.lang.take(pa.array(owner[chosen])), _phrases(part.texts, part.words, chosen, size), total[np.searchsorted(known, keys)]))
         columns = zip(*out, strict=True)
         return pa.table(
             {
@@ -182,10 +205,10 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
         )
 
     slices = sliced.groupBy("slice")
-    frequent = slices.applyInArrow(send_pairs, SENT).groupBy("bucket").applyInArrow(answer, FREQUENT)
-    longer = slices.cogroup(frequent.groupBy("slice")).applyInArrow(send_longer, SENT)
-    frequent = longer.groupBy("bucket").applyInArrow(answer, FREQUENT)
-    counted = slices.cogroup(frequent.groupBy("slice")).applyInArrow(count_slice, COUNTS)
+    pairs = slices.applyInArrow(send_pairs, SENT).groupBy("bucket").applyInArrow(frequent_pairs, FREQUENT)
+    sent = slices.cogroup(pairs.groupBy("slice")).applyInArrow(send_phrases, SENT)
+    phrases = sent.groupBy("bucket").applyInArrow(frequent_phrases, COUNTED)
+    counted = slices.cogroup(phrases.groupBy("slice")).applyInArrow(name_phrases, COUNTS)
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
