@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fraudlens.llm.pieces import PieceTable
 from fraudlens.llm.text import chunks
@@ -84,14 +85,18 @@ def allowed_cuts(docs: np.ndarray, sentences: np.ndarray, words: np.ndarray, len
     window.
     """
     total = int(docs[-1])
-    places = np.unique(np.concatenate([[0], docs, sentences]))
+    allowed = np.zeros(total + 1, bool)
+    allowed[0] = allowed[docs] = allowed[sentences] = True
+    places = np.flatnonzero(allowed)
     sizes = np.diff(places)
     inside = words[sizes[np.minimum(np.searchsorted(places, words, side="left") - 1, len(sizes) - 1)] > LONG_SENTENCE]
     if len(inside):
-        inside = inside[np.append(True, inside[1:] // WORD_STEP != inside[:-1] // WORD_STEP)]
-    places = np.unique(np.concatenate([places, inside, np.arange(max(0, total - length), total)]))
-    gaps = np.flatnonzero(np.diff(places) > length)
-    places = np.unique(np.concatenate([places, *(np.arange(places[g], places[g + 1]) for g in gaps)]))
+        allowed[inside[np.append(True, inside[1:] // WORD_STEP != inside[:-1] // WORD_STEP)]] = True
+    allowed[max(0, total - length) :] = True
+    places = np.flatnonzero(allowed)
+    for g in np.flatnonzero(np.diff(places) > length):
+        allowed[places[g] : places[g + 1]] = True
+    places = np.flatnonzero(allowed)
     penalties = np.full(len(places), INSIDE_SENTENCE)
     penalties[np.searchsorted(places, sentences)] = BETWEEN_SENTENCES
     penalties[np.searchsorted(places, docs)] = 0
@@ -107,7 +112,15 @@ def _table(path: str) -> PieceTable:
         library = Tokenizer.from_file(path)
         library.no_truncation()
         library.no_padding()
-        _tables[path] = PieceTable(lambda pieces: [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)])
+        token_bytes = None
+        if isinstance(library.pre_tokenizer, ByteLevel) and library.normalizer is None:
+            # A byte-level token has one character for each byte; added tokens are written as they are.
+            token_bytes = np.zeros(library.get_vocab_size(), np.int64)
+            for token, i in library.get_vocab(with_added_tokens=False).items():
+                token_bytes[i] = len(token)
+            for i, token in library.get_added_tokens_decoder().items():
+                token_bytes[i] = len(token.content.encode())
+        _tables[path] = PieceTable(lambda pieces: [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)], token_bytes)
     return _tables[path]
 
 

@@ -37,28 +37,52 @@ def cut(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class PieceTable:
-    """Token ids of the pieces seen so far, by the hash of their bytes."""
+    """Token ids of the pieces seen so far, by the hash of their bytes.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = TABLE_PIECES):
-        self.encode, self.limit = encode, limit
+    ``encode`` gives the ids of each of several texts. With ``token_bytes``, the number of
+    bytes that each id stands for, new pieces are encoded as one text, which
+    saves the library an object for each, and its ids are dealt out by length.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: np.ndarray | None = None, limit: int = TABLE_PIECES):
+        self.encode, self.token_bytes, self.limit = encode, token_bytes, limit
         self._clear()
 
     def _clear(self) -> None:
         self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.values = np.zeros(0, np.uint32)
 
+    def _one_by_one(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = self.encode([data[s:e].tobytes().decode() for s, e in zip(starts.tolist(), ends.tolist(), strict=True)])
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        return np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum())), sizes
+
+    def _together(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that begin with white space and end with a visible ASCII character, so that their joint text is cut between them too."""
+        ids = np.array(self.encode([data[ragged(starts, ends - starts)].tobytes().decode()])[0], np.uint32)
+        after, wanted = np.cumsum(self.token_bytes[ids]), np.cumsum(ends - starts)
+        last = np.searchsorted(after, wanted)
+        if last[-1] >= len(after) or (after[last] != wanted).any():
+            return self._one_by_one(data, starts, ends)
+        return ids, np.diff(last, prepend=-1).astype(np.int32)
+
     def _add(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        sizes, parts = np.zeros(len(keys), np.int32), []
-        for a in range(0, len(keys), ENCODED_AT_ONCE):
-            b = min(a + ENCODED_AT_ONCE, len(keys))
-            found = self.encode([data[s:e].tobytes().decode() for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist(), strict=True)])
-            sizes[a:b] = list(map(len, found))
-            parts.append(np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes[a:b].sum())))
-        values = np.concatenate(parts)
-        at = len(self.values) + np.cumsum(sizes) - sizes
-        self.values = np.concatenate([self.values, values])
+        """Encode new pieces; their ``keys`` are in order."""
+        joint = np.zeros(len(keys), bool)
+        if self.token_bytes is not None:
+            last = data[ends - 1]
+            joint = _SPACE[data[starts]] & (last > 32) & (last < 127)
+        sizes, at, parts, total = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64), [], len(self.values)
+        for chosen, encode in ((np.flatnonzero(joint), self._together), (np.flatnonzero(~joint), self._one_by_one)):
+            for a in range(0, len(chosen), ENCODED_AT_ONCE):
+                some = chosen[a : a + ENCODED_AT_ONCE]
+                ids, sizes[some] = encode(data, starts[some], ends[some])
+                at[some] = total + np.cumsum(sizes[some]) - sizes[some]
+                total += len(ids)
+                parts.append(ids)
+        self.values = np.concatenate([self.values, *parts])
         keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # merges the two sorted stretches
         self.keys, self.at, self.sizes = keys[order], np.concatenate([self.at, at])[order], np.concatenate([self.sizes, sizes])[order]
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
