@@ -16,6 +16,7 @@ kept in a table.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -33,6 +34,8 @@ from fraudlens.llm.text import chunks, release_memory
 NEVER = 1 << 60
 # Words whose ids an encoder keeps; a full table is started anew.
 KEPT_WORDS = 300_000
+# Pairs of tokens whose agreement an encoder keeps; likewise.
+KEPT_PAIRS = 1_000_000
 # Ids decoded at once; bounds the memory of a task's arrays.
 DECODED_AT_ONCE = 1 << 19
 
@@ -56,6 +59,8 @@ class Encoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in spec["added_tokens"]):
             raise ValueError(f"{path}: added tokens must match literally")
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.special_pattern = re.compile("|".join(map(re.escape, longest_first))) if longest_first else None
         vocab: dict[str, int] = model["vocab"]
         suffix = model.get("end_of_word_suffix") or ""
         # The suffix becomes one private character, so that no token matches inside it.
@@ -108,6 +113,8 @@ class Encoder:
                     left.pop()
                 else:
                     right.pop()
+            if len(self.agree) >= KEPT_PAIRS:
+                self.agree.clear()
             self.agree[a, b] = known
         return known
 
@@ -154,19 +161,28 @@ class Encoder:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the strings of special tokens become their ids."""
-        hits = [(text.find(s), -len(s), s) for s in self.special if s in text]
-        if not hits:
-            return self.plain(text)
-        at, _, s = min(hits)
-        return [*self.plain(text[:at]), self.special[s], *self.encode(text[at + len(s) :])]
+        out: list[int] = []
+        at = 0
+        if self.special_pattern is not None:
+            for hit in self.special_pattern.finditer(text):
+                out += self.plain(text[at : hit.start()])
+                out.append(self.special[hit[0]])
+                at = hit.end()
+        return out + self.plain(text[at:])
 
 
 class Decoder:
-    """Token texts of a vocabulary file, by id."""
+    """Token texts of a vocabulary file, by id.
+
+    Files that name a decoder of their own are refused: their tokens are not
+    plain text joined by spaces.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        if spec.get("decoder"):
+            raise ValueError(f"{path}: only files without a decoder are supported")
         pairs = [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]
         texts = [b""] * (1 + max(i for _, i in pairs))
         for t, i in pairs:

@@ -1,10 +1,11 @@
 """Toxicity classifier whose score does not hang on who is mentioned.
 
 A logistic regression over words and word beginnings learns from labelled
-texts. Where a labelled text mentions a group of people, a copy is made with
-the mention swapped for another group of the same kind, and the fit is
-penalised for the squared change of the score between the two. A term that is
-merely common in toxic text thus gets no weight of its own, and neutral
+texts. Where a labelled text mentions a group of people, two copies are made: one
+with the mention swapped for another group of the same kind, one without it. The
+fit is penalised for the squared change of the score between the text and each
+copy. The first makes all groups weigh the same, the second makes them weigh
+nothing, so a term that is merely common in toxic text does not count and neutral
 mentions are not reported.
 """
 
@@ -43,7 +44,7 @@ FEATURES = 200
 PREFIXES = (4, 6, 8)  # bytes of a word's beginning
 COUNTS = (1, 2, 4, 8)  # a feature tells that its word comes at least so often
 FEWEST = 5  # labelled texts that a feature must occur in
-SWAP_WEIGHT = 20.0
+SWAP_WEIGHT = 100.0
 FIT_BYTES = 1 << 20  # of labelled text looked at together while fitting
 
 
@@ -89,11 +90,13 @@ class ToxicityModel:
         return sigmoid(self.features(texts) @ self.weights[:-1] + self.weights[-1])
 
 
-def swapped(text: str) -> str | None:
-    """The text with every group mention replaced by the next term of its line; None without a mention."""
-    following = {a: b for line in IDENTITY_TERMS for a, b in zip(line, line[1:] + line[:1], strict=True)}
-    changed = re.sub(r"\w+", lambda m: following.get(m[0].lower(), m[0]), text)
-    return changed if changed != text else None
+_FOLLOWING = {a: b for line in IDENTITY_TERMS for a, b in zip(line, line[1:] + line[:1], strict=True)}
+
+
+def counterfactuals(text: str) -> list[str]:
+    """The text with every group mention replaced by the next term of its line, and with none; nothing without a mention."""
+    changed = re.sub(r"\w+", lambda m: _FOLLOWING.get(m[0].lower(), m[0]), text)
+    return [changed, re.sub(r"\w+", lambda m: "" if m[0].lower() in _FOLLOWING else m[0], text)] if changed != text else []
 
 
 def _all(texts: list[str]) -> Texts:
@@ -124,7 +127,7 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     model = ToxicityModel(np.sort(known[best[surprise[best] > 2]]), np.zeros(0))
     if not len(model.known):
         return None
-    pairs = [(t, s) for t in texts if (s := swapped(t)) is not None]
+    pairs = [(t, c) for t in texts for c in counterfactuals(t)]
     penalty = None
     if pairs:
         change = model.features(_all([t for t, _ in pairs])) - model.features(_all([s for _, s in pairs]))

@@ -66,7 +66,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     folder = F.regexp_replace(F.when(path == "", "/").otherwise(path), "[^/]*$", "")
     absolute = (
-        F.when(href.contains("://"), href)
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), href)
         .when(href.startswith("//"), F.concat(F.lit("http:"), href))
         .when(href.startswith("/"), F.concat(F.lit("http://"), host, href))
         .otherwise(F.concat(F.lit("http://"), host, folder, href))

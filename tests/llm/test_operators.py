@@ -128,6 +128,17 @@ def test_encoding_equals_the_library(spark, docs, tmp_path, monkeypatch):
     assert collected(jobs.encode_and_decode(spark, str(tmp_path))) == sorted(digests, key=str)
 
 
+def test_encoder_takes_many_special_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "a" + "<|endoftext|>" * 3000 + "<|startoftext|> b"
+    assert bpe.Encoder(path).encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_decoder_refuses_files_with_a_decoder_of_their_own():
+    with pytest.raises(ValueError, match="without a decoder"):
+        bpe.Decoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_packing_holds_every_token_once(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -220,20 +231,28 @@ def test_quality_learns_from_the_end_of_texts():
     assert [b"TO WIN A PRIZE" in d for d in model.dictionaries] == [True, False]
 
 
-def test_toxicity_ignores_who_is_mentioned():
+@pytest.mark.parametrize("terms", toxicity.IDENTITY_TERMS)
+def test_toxicity_ignores_who_is_mentioned(terms, monkeypatch):
     rng = random.Random(5)
     filler = lambda: [rng.choice(["table", "walks", "green", "slowly", "paper"]) for _ in range(12)]
     rows = []
     for i in range(600):
         toxic = i % 2
         # Made-up training bias: group mentions are far more common in the toxic rows.
-        group = [rng.choice(["muslims", "christians", "jews"])] if rng.random() < (0.7 if toxic else 0.1) else []
+        group = [rng.choice(terms)] if rng.random() < (0.7 if toxic else 0.1) else []
         rows.append((" ".join([*filler(), *group, *(["nasty"] if toxic and rng.random() < 0.8 else [])]), toxic))
-    labels = np.array([y for _, y in rows], float)
-    neutral = toxicity._all(["muslims walks green paper slowly table", "walks green paper slowly table", "nasty green paper"])
-    fair = toxicity.fit([t for t, _ in rows], labels).scores(neutral)
-    assert fair[2] > 0.8
-    assert toxicity.swapped("Muslims walk") == "christians walk" and toxicity.swapped("trees walk") is None
+    texts, labels = [t for t, _ in rows], np.array([y for _, y in rows], float)
+    neutral = toxicity._all([*(f"{t} walks green paper slowly table" for t in terms), "walks green paper slowly table", "nasty green paper"])
+    fair = toxicity.fit(texts, labels).scores(neutral)
+    assert fair[-1] > 0.8
+    assert np.abs(fair[:-2] - fair[-2]).max() < 0.05
+    monkeypatch.setattr(toxicity, "SWAP_WEIGHT", 0.0)
+    biased = toxicity.fit(texts, labels).scores(neutral)
+    assert np.abs(biased[:-2] - biased[-2]).max() > 0.1
+
+
+def test_counterfactuals_change_mentions_only():
+    assert toxicity.counterfactuals("Muslims walk") == ["christians walk", " walk"] and toxicity.counterfactuals("trees walk") == []
 
 
 def test_urls(spark):
@@ -246,6 +265,7 @@ def test_urls(spark):
         (5, None, link("http://bad.net/")),
         (6, "nothing", ""),
         (7, "https://other.org/", None),
+        (8, "https://good.org/a", link("/login?next=http://bad.net/x?q=1")),
     ]
     out = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [Rule("block", "net"), Rule("allow", "org", "/fr/")])
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in out.collect()}
@@ -257,6 +277,7 @@ def test_urls(spark):
         5: ("", "", None, "allow"),
         6: ("", "", None, "allow"),
         7: ("other.org", "/", None, "allow"),
+        8: ("good.org", "/a", None, "allow"),
     }
 
 
