@@ -75,6 +75,13 @@ def round_money(c: str | Column) -> Column:
     return F.round(_col(c).cast(WIDE_MONEY), 2).cast("double")
 
 
+def repaired_zip(c: str | Column = "zip") -> Column:
+    """Five-digit zip from its text: a float suffix ``.0`` goes and lost leading
+    zeros come back, so ``9345.0`` is 09345; null for anything else."""
+    t = F.regexp_replace(_col(c), r"\.0\z", "")
+    return F.when(t.rlike(r"\A[0-9]{1,5}\z"), F.lpad(t, 5, "0"))
+
+
 def error_kinds(c: str | Column = "errors") -> Column:
     """Comma-separated error kinds as a list of trimmed, non-empty texts,
     in written order; empty when the text is null or blank."""
@@ -119,7 +126,7 @@ def mean_money(total: str | Column, count: str | Column) -> Column:
     return F.when(n > 0, (_half_up_quotient(cents, n) / F.lit(100)).cast("double"))
 
 
-def _wall_micros(ts: str | Column) -> Column:
+def wall_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp, from
     its calendar fields, so no session time zone shifts them."""
     t = _col(ts).cast("timestamp_ntz")
@@ -136,18 +143,18 @@ def _whole(amount: Column, unit: int) -> Column:
 def wall_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-free timestamp,
     counted in wall time."""
-    return _whole(_wall_micros(ts), 1_000_000)
+    return _whole(wall_micros(ts), 1_000_000)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from one zone-free timestamp to another."""
-    return _whole(_wall_micros(end) - _wall_micros(start), 1_000_000)
+    return _whole(wall_micros(end) - wall_micros(start), 1_000_000)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from one zone-free timestamp to another, truncated toward
     zero (negative when end is earlier)."""
-    return _whole(_wall_micros(end) - _wall_micros(start), 86_400_000_000)
+    return _whole(wall_micros(end) - wall_micros(start), 86_400_000_000)
 
 
 def floor_to(ts: str | Column, seconds: int) -> Column:

@@ -23,10 +23,14 @@ from fraudlens.plans import (
     gate,
     label_updates,
     layout,
+    live_scores,
+    merchants,
     model,
     quality,
     refresh,
     reports,
+    restatement,
+    rings,
     sketches,
 )
 from fraudlens.session import work_dir
@@ -348,6 +352,16 @@ def run_fraud_reports(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fraud_rate_by_zip_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Rate per first three digits of the merchant's zip."""
+    return reports.fraud_rate_by_zip_prefix(*_t(spark, root, "transactions", "fraud_labels"))
+
+
+def monthly_fraud_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's fraud as first reported and as known after later label deliveries."""
+    return restatement.monthly_fraud_restatement(*_t(spark, root, "transactions", "fraud_labels", "label_updates"))
+
+
 # Label deliveries.
 
 
@@ -415,6 +429,37 @@ def compromised_merchant_detection(spark: SparkSession, root: str) -> DataFrame:
     return card_features.compromised_merchant_detection(*_t(spark, root, "transactions", "fraud_labels"))
 
 
+def card_in_two_states(spark: SparkSession, root: str) -> DataFrame:
+    """Charges made in person within an hour of one in another state."""
+    return card_features.card_in_two_states(read_table(spark, root, "transactions"))
+
+
+def fraud_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of every alert rule against the fraud labels."""
+    tables = _t(spark, root, "transactions", "fraud_labels", "cards")
+    return restatement.fraud_rule_backtest(*tables, work_dir(spark, "rule_backtest"))
+
+
+def fraud_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Defrauded cards, grouped by the merchants they shared before their first fraud."""
+    return rings.fraud_rings(*_t(spark, root, "transactions", "fraud_labels"), work_dir(spark, "fraud_rings"))
+
+
+# Merchants over time.
+
+
+def merchant_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a merchant's usual category code changed."""
+    return merchants.merchant_category_drift(read_table(spark, root, "transactions"))
+
+
+def merchant_active_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct cards per merchant, month and year, from stored daily sketches."""
+    path = f"{work_dir(spark, 'merchant_cards')}/daily"
+    merchants.store_daily_cards(read_table(spark, root, "transactions"), path)
+    return merchants.merchant_active_cards(spark, path)
+
+
 # Sketches and the classifier.
 
 
@@ -473,3 +518,11 @@ def stream_daily_state_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_label_update_merge(spark: SparkSession, root: str) -> DataFrame:
     """Current delivered label per transaction, upserted as deliveries arrive."""
     return streams.run_label_update_merge(spark, _arrivals(root, "label_updates"), work_dir(spark, "stream_labels"))
+
+
+def stream_fraud_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud scores of the charges from 2018 on, given as they arrive by a model of the years before."""
+    txns, labels, cards, users = _t(spark, root, "transactions", "fraud_labels", "cards", "users")
+    work, cutoff = work_dir(spark, "stream_scores"), date(2018, 1, 1)
+    live_scores.train_before(txns, labels, cards, users, cutoff, f"{work}/trained")
+    return streams.run_fraud_scores(spark, _arrivals(root, "transactions"), cards, users, f"{work}/trained", cutoff, f"{work}/stream")

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.values import fraud_flag, rate_pct
 
+# Metadata of an id column without repeated values.
+UNIQUE = "unique"
+
 MEASURES = ("total_txns", "fraud_txns", "fraud_rate_pct")
 
 
@@ -98,8 +101,16 @@ def top_by_rate(rates: DataFrame, keys: Sequence[str], min_txns: int | None = No
 def distinct_transactions(txns: DataFrame) -> DataFrame:
     """One row per transaction id. Rows sharing an id are copies of one
     record, so which copy survives does not matter; the partial aggregate
-    collapses copies before the shuffle."""
-    return txns.dropDuplicates(["id"])
+    collapses copies before the shuffle. Tables of ``store_distinct`` stay as they are."""
+    return txns if txns.schema["id"].metadata.get(UNIQUE) else txns.dropDuplicates(["id"])
+
+
+def store_distinct(txns: DataFrame, path: str) -> DataFrame:
+    """Distinct transactions stored under ``path``, for jobs that derive several
+    results from them. The id column is marked, so that nothing removes copies again;
+    select and filter what this returns, but do not add rows to it."""
+    distinct_transactions(txns).withMetadata("id", {UNIQUE: True}).write.parquet(path)
+    return txns.sparkSession.read.parquet(path)
 
 
 def resolved_labels(labels: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.values import error_kinds, money_value, month_start
+from fraudlens.functions.values import error_kinds, money_value, month_start, repaired_zip
 from fraudlens.operators.dimensions import categories
 from fraudlens.operators.labelled import fraud_rates, labelled_rows, top_by_rate
 
@@ -211,22 +211,35 @@ def daily_fraud_counts(txns: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def category_month_rollup(txns: DataFrame, labels: DataFrame, mcc_codes: DataFrame) -> DataFrame:
-    """Counts per (category, month) with category subtotals and a grand total.
+    """Counts per (category, month) with category subtotals and a grand total,
+    which is there even if nothing is labelled.
 
-    ``rollup`` computes all three levels from one pre-aggregated input;
-    grouping ids tell a subtotal's null month from a real null.
+    ``rollup`` computes the levels from one pre-aggregated input; grouping ids
+    tell a subtotal's null month from a real null.
     """
     lab = labelled_rows(txns, labels, ["mcc", month_start("date").alias("month")])
     by_code = _sum_counts(lab, ["mcc", "month"])
     cats = categories(mcc_codes)
     named = by_code.join(cats, by_code["mcc"] == cats["mcc_code"], "left")
-    rolled = named.rollup("merchant_category", "month").agg(
+    sums = [
         F.coalesce(F.sum("label_rows"), F.lit(0)).cast("long").alias("total_txns"),
         F.coalesce(F.sum("fraud_rows"), F.lit(0)).cast("long").alias("fraud_txns"),
-        F.grouping_id().alias("_gid"),
+    ]
+    rolled = named.rollup("merchant_category", "month").agg(*sums, F.grouping_id().alias("_gid")).where("_gid < 3")
+    level = F.when(F.col("_gid") == 0, "category_month").otherwise("category")
+    groups = rolled.select(level.alias("level"), "merchant_category", "month", "total_txns", "fraud_txns")
+    none = F.lit(None)
+    total = by_code.agg(*sums).select(
+        F.lit("all").alias("level"), none.cast("string").alias("merchant_category"), none.cast("date").alias("month"), "total_txns", "fraud_txns"
     )
-    level = F.when(F.col("_gid") == 0, "category_month").when(F.col("_gid") == 1, "category").otherwise("all")
-    return rolled.select(level.alias("level"), "merchant_category", "month", "total_txns", "fraud_txns")
+    return groups.unionByName(total)
+
+
+def fraud_rate_by_zip_prefix(txns: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rate per first three digits of the merchant's zip, repaired as in
+    ``repaired_zip``; rows without a readable zip are left out."""
+    lab = labelled_rows(txns, labels, [F.substring(repaired_zip("zip"), 1, 3).alias("zip_prefix")])
+    return top_by_rate(fraud_rates(lab.where(F.col("zip_prefix").isNotNull()), ["zip_prefix"]), ["zip_prefix"])
 
 
 # Payment methods as written in use_chip, with the column prefix each gets.

@@ -92,19 +92,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, uri: str, schema: T.StructType | str | None = None, infer_schema: bool = False) -> DataFrame:
+# Up to microseconds, which Spark's own default would cut to milliseconds.
+CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
+def read_csv(
+    spark: SparkSession, uri: str, schema: T.StructType | str | None = None, infer_schema: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV delivery with one header line.
 
-    An empty field is null, an empty text in quotes stays an empty text.
-    Doubled quotes inside quoted fields are unescaped. A row with too many or
+    An empty field is null, an empty text in quotes stays an empty text; white
+    space, commas, doubled quotes and line breaks in quoted fields survive. A row with too many or
     too few fields fails the load, and with a schema a value that does not fit
     does too. With ``infer_schema`` Spark samples the file to pick column types (an
     extra pass; money such as ``$14.57`` and flags such as ``Yes`` still come
     out as text). Otherwise every column is read as text, intact for the
     cleaning jobs.
+
+    A record may span lines, so each file is read by one task: deliver large
+    tables as a folder of files. A quote that is never closed takes in the rest
+    of its file. Without ``multi_line`` files are split, and a
+    line break in a field fails the load.
     """
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "false").option("mode", "FAILFAST")
-    reader = reader.option("nullValue", NO_FIELD).option("emptyValue", "")
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", multi_line).option("mode", "FAILFAST")
+    reader = reader.option("nullValue", NO_FIELD).option("emptyValue", "").option("lineSep", "\n").option("timestampNTZFormat", CSV_TIME)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:
@@ -112,6 +123,12 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType | str | None =
     return reader.csv(uri)
 
 
+def write_csv(df: DataFrame, uri: str) -> None:
+    """Write a CSV delivery that ``read_csv`` reads back unchanged."""
+    writer = df.write.option("header", "true").option("escape", '"').option("lineSep", "\n").option("timestampNTZFormat", CSV_TIME)
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(uri)
+
+
 def is_folder(spark: SparkSession, uri: str) -> bool:
     """Whether ``uri`` exists and is a folder."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
