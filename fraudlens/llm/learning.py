@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled rows that a classifier is fitted on at most, and the longest text among them.
+# Labelled rows that a classifier is fitted on at most.
 SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 100_000
+# Of a longer text so many characters are used, in pieces from all over it.
+SAMPLE_CHARS, SAMPLE_PIECES = 40_000, 20
 
 
 def fold(column: str, count: int) -> Column:
@@ -16,11 +17,19 @@ def fold(column: str, count: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % count
 
 
+def spread_pieces(column: str) -> Column:
+    """The text, or if it is longer than ``SAMPLE_CHARS``, ``SAMPLE_PIECES`` pieces of it at equal distances, its beginning and end among them."""
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    starts = [F.floor((F.length(column) - size) * i / (SAMPLE_PIECES - 1)) + 1 for i in range(SAMPLE_PIECES)]
+    pieces = [F.substring(F.col(column), start.cast("int"), F.lit(size)) for start in starts]
+    return F.when(F.length(column) <= SAMPLE_CHARS, F.col(column)).otherwise(F.concat(*pieces))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Texts and 0/1 labels of at most ``rows`` documents, chosen by the hash of their ids.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id or a label other
-    than 0 and 1, and texts that are null or longer than ``SAMPLE_CHARS``, are not used.
+    than 0 and 1, and null texts, are not used. Texts are cut as in ``spread_pieces``.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
@@ -29,7 +38,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(rows)
     )
-    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+    texts = docs.select("doc_id", spread_pieces("text").alias("text")).where(F.col("text").isNotNull())
     # At most `rows` ids, so the broadcast is small whatever the tables' sizes.
     found = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").limit(rows).collect()
     found.sort()

@@ -29,9 +29,10 @@ from fraudlens.llm.text_stats import COUNTS, text_counts
 from fraudlens.session import work_dir
 
 # Word length, symbols, capitals, marks and repeated words: names of the vector's entries and
-# the least spread each is granted, so that a statistic that hardly varies rejects nothing.
+# the least spread each is granted, so that a statistic that hardly varies rejects nothing. With
+# that of repeated words, a share just within the base rule is too far from a group without any.
 VECTOR = ("v_length", "v_symbols", "v_upper", "v_marks", "v_repeats")
-FLOOR = np.array([0.03, 0.1, 0.04, 0.06, 0.15])
+FLOOR = np.array([0.03, 0.1, 0.04, 0.06, 0.12])
 MEDIAN_CHI2 = 4.351  # of as many degrees of freedom as the vector has entries
 STEPS = 5
 # Groups with fewer documents are judged together with the other small ones of their language, or of all.

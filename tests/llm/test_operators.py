@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fraudlens.llm import bpe, jobs, near_copies, outliers, packing, repeats, toxicity, warc
+from fraudlens.llm import bpe, jobs, learning, near_copies, outliers, packing, repeats, toxicity, warc
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.compression_quality import fit, score_quality
 from fraudlens.llm.fingerprints import fingerprint, likeness
@@ -211,6 +211,26 @@ def test_counts_and_outliers(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
 
 
+def test_repeated_words_alone_reject_a_document(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    text = lambda n: " ".join(word() for _ in range(n))
+    again = text(24)
+    rows = [(i, text(100), "en", "web") for i in range(80)] + [(100, f"{text(52)} {again} {again}", "en", "web")]
+    out = {r.doc_id: r for r in outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert sum(out[i].kept for i in range(80)) >= 78
+    assert not out[100].base_failed and not out[100].kept
+
+
+def test_long_labelled_texts_teach_by_pieces_of_the_whole(spark):
+    long = "".join(f"{i:08d}" for i in range(50_000))
+    docs = spark.createDataFrame([(1, long), (2, "short"), (3, None)], DOCS)
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, good int")
+    (first, second), kinds = learning.labelled_sample(docs, labels, "good")
+    assert (second, kinds.tolist()) == ("short", [1, 0])
+    assert len(first) == learning.SAMPLE_CHARS and first[:2000] == long[:2000] and first[-2000:] == long[-2000:]
+
+
 def test_quality_scores_unseen_documents(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choice(["river", "stone", "walks", "the", "and", "under", "quiet", "morning"]) for _ in range(80))
