@@ -28,7 +28,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_normal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or stand out from their language and source."""
-    return outliers.judge(docs, keep_columns=True).where("kept").select(docs.columns)
+    # Other columns travel in a struct, so that none is taken for one of the rule's own.
+    judged = ("doc_id", "text", "lang", "source")
+    rest = F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c not in judged)).alias("_rest")
+    kept = outliers.judge(docs.select(*judged, rest), keep_columns=True).where("kept")
+    return kept.select(*(F.col(c if c in judged else f"_rest.`{c}`").alias(c) for c in docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from fraudlens.sources import warehouse
 
 DAYS = "txn_date date, part string"
 MOST_ROWS = 1_000_000
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a day
 
 
 def _listed(spark: SparkSession, table: str) -> DataFrame:
@@ -41,7 +42,7 @@ def _publish(spark: SparkSession, table: str, days: DataFrame, seen: str | None)
 
 
 def _write_part(rows: DataFrame, table: str) -> str:
-    part = uuid.uuid4().hex
+    part = f"p{uuid.uuid4().hex}"
     rows.write.partitionBy("txn_date").parquet(f"{table}/data/part={part}")
     return part
 
@@ -61,13 +62,33 @@ def append_days(rows: DataFrame, table: str, order: tuple[str, ...]) -> None:
     _publish(spark, table, before.unionByName(written.withColumn("part", F.lit(part))), seen)
 
 
+def _days_in(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the day folders of a part."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return {s.getPath().getName().partition("=")[2] for s in found if s.isDirectory()}
+
+
 def read_days(spark: SparkSession, table: str, days: DataFrame | None = None) -> DataFrame:
     """The table's rows, or those of the listed ``days``. Filters on ``txn_date`` skip files."""
-    listed = (_listed(spark, table) if days is None else days).distinct().collect()  # one short row for each day and part
+    listed: dict[str, set[str]] = {}
+    for r in (_listed(spark, table) if days is None else days).collect():  # one short row for each day and part
+        listed.setdefault(r.part, set()).add(str(r.txn_date) if r.txn_date else NO_DAY)
     if not listed:
         raise FileNotFoundError(f"{table} has no such days")
-    folders = [f"{table}/data/part={r.part}/txn_date={r.txn_date or '__HIVE_DEFAULT_PARTITION__'}" for r in listed]
-    return spark.read.option("basePath", f"{table}/data").parquet(*folders).drop("part")
+    rows = spark.read.option("basePath", f"{table}/data").parquet(*(f"{table}/data/part={p}" for p in listed))
+    day = f"coalesce(string(txn_date), '{NO_DAY}')"
+    wanted = []
+    for part, own in listed.items():
+        others = _days_in(spark, f"{table}/data/part={part}") - own
+        # Both kinds of list are on partition columns, so files of other days are never opened; the shorter one is used.
+        shorter = f" and {day} in {_texts(own)}" if len(own) < len(others) else f" and {day} not in {_texts(others)}"
+        wanted.append(f"(part = '{part}'{shorter if others else ''})")
+    return rows.where(" or ".join(wanted)).drop("part")
+
+
+def _texts(values: set[str]) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in sorted(values)) + ")"
 
 
 def _files(rows: DataFrame) -> DataFrame:
