@@ -21,10 +21,12 @@ from fraudlens.plans import (
     card_features,
     cleaning,
     gate,
+    hotspots,
     label_updates,
     layout,
     live_scores,
     merchants,
+    mix_drift,
     model,
     quality,
     refresh,
@@ -32,8 +34,10 @@ from fraudlens.plans import (
     restatement,
     rings,
     sketches,
+    training_table,
 )
 from fraudlens.session import work_dir
+from fraudlens.sources import warehouse
 from fraudlens.streaming import jobs as streams
 from fraudlens.sources.tables import RAW_TABLES, REFRESH_TABLES, read_table, table_path
 
@@ -445,9 +449,33 @@ def fraud_rings(spark: SparkSession, root: str) -> DataFrame:
     return rings.fraud_rings(*_t(spark, root, "transactions", "fraud_labels"), work_dir(spark, "fraud_rings"))
 
 
+def fraud_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of category, card, state and hour with far more fraud than each attribute explains."""
+    tables = _t(spark, root, "transactions", "fraud_labels", "cards", "mcc_codes")
+    return hotspots.fraud_hotspots(*tables, work_dir(spark, "hotspots"))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """The training table: labelled transactions with what was known when they were charged."""
+    return training_table.point_in_time_features(*_t(spark, root, "transactions", "fraud_labels"), work_dir(spark, "training_table"))
+
+
+def transaction_mix_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and attribute, how far the transactions moved away from the year before."""
+    return mix_drift.transaction_mix_drift(read_table(spark, root, "transactions"))
+
+
 # Merchants over time.
 
 
+def build_merchant_table(spark: SparkSession, root: str) -> DataFrame:
+    """The merchants' usual places and categories, stored as a warehouse table that is replaced whole."""
+    found = merchants.merchant_table(*_t(spark, root, "transactions", "mcc_codes"))
+    table = work_dir(spark, "merchants")
+    warehouse.replace_table(spark, table, lambda path: found.write.parquet(path))
+    return warehouse.read_current(spark, table)
+
+
 def merchant_category_drift(spark: SparkSession, root: str) -> DataFrame:
     """Months in which a merchant's usual category code changed."""
     return merchants.merchant_category_drift(read_table(spark, root, "transactions"))

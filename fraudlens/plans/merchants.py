@@ -7,7 +7,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.values import month_start
+from fraudlens.functions.values import month_start, repaired_zip
+from fraudlens.operators.dimensions import categories
 from fraudlens.operators.labelled import distinct_transactions
 from fraudlens.plans.sketches import THETA_LG_ENTRIES
 
@@ -28,6 +29,28 @@ def merchant_category_drift(txns: DataFrame) -> DataFrame:
     return changed.select("merchant_id", "month", "previous_mcc", "mcc")
 
 
+def merchant_table(txns: DataFrame, mcc_codes: DataFrame) -> DataFrame:
+    """One row per merchant: its usual place and category, and how often it occurs.
+
+    City, state and repaired zip make a place. The most frequent place and code
+    win, of equally frequent ones that with the lowest transaction id.
+    Transactions are counted per merchant, place and code before merchants are compared.
+    """
+    place = F.struct("merchant_city", "merchant_state", repaired_zip("zip").alias("zip"))
+    d = distinct_transactions(txns).select("id", "merchant_id", place.alias("place"), "mcc")
+    counts = d.groupBy("merchant_id", "place", "mcc").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+
+    def usual(column: str) -> DataFrame:
+        each = counts.groupBy("merchant_id", column).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        most = F.max_by(column, F.struct("n", -F.col("first"))).alias(column)
+        return each.groupBy("merchant_id").agg(most, F.count(F.lit(1)).alias(f"{column}s"), F.sum("n").alias("txns"))
+
+    known = usual("place").join(usual("mcc").select("merchant_id", "mcc"), "merchant_id")
+    cats = categories(mcc_codes)
+    named = known.join(cats, known["mcc"] == cats["mcc_code"], "left")
+    return named.select("merchant_id", "place.*", "places", "mcc", "merchant_category", "txns")
+
+
 def store_daily_cards(txns: DataFrame, path: str) -> None:
     """Store, for each merchant and day of ``txns``, the number of transactions and a sketch of the cards.
 
