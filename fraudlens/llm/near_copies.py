@@ -7,7 +7,10 @@
    become members of that hub's group: linear in the sets, not in their pairs.
    Two similar sets share a signature, so they meet in the group of its hub.
 3. A group's sets are compared exactly, as one product of incidence matrices,
-   in blocks of bounded size. Each block returns a spanning set of its links.
+   in blocks of bounded size, each with the hub. Each block returns a spanning
+   set of its links. Sets that links connect with the hub are in one class
+   already; only the others of a large group are then compared with all blocks,
+   so a group of copies costs as much as it has sets.
 4. Connected components of the links give each document its class.
 """
 
@@ -33,6 +36,7 @@ PART_BITS = 32768  # of one of Spark's bitmaps
 MARKS = 256 * PART_BITS
 SENT = "bucket int, hashes binary, sets binary, counts binary, docs binary, sizes binary, digests binary"
 FOUND = "doc_id bigint, n_shingles bigint, digest bigint, hub bigint"
+COMPARED = "left bigint, right bigint, hub bigint, apart bigint"
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,8 +65,8 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return hashes, bounds, digests.view(np.int64)
 
 
-def _spanning_links(digests: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs that connect all sets which links connect; sets link at ``percent`` similarity."""
+def _roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that links connect it with; sets link at ``percent`` similarity."""
     sizes = np.array([len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -80,7 +84,7 @@ def _spanning_links(digests: np.ndarray, sets: list[np.ndarray], percent: int) -
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
     linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))
-    out, open_ = [], np.ones(len(sets), bool)
+    roots, open_ = np.arange(len(sets)), np.ones(len(sets), bool)
     for i in range(len(sets)):
         if open_[i]:
             open_[i] = False
@@ -88,9 +92,9 @@ def _spanning_links(digests: np.ndarray, sets: list[np.ndarray], percent: int) -
             while edge.any():
                 new = np.flatnonzero(edge)
                 open_[new] = False
-                out += [(int(digests[i]), int(digests[j])) for j in new]
+                roots[new] = i
                 edge = linked[new].any(axis=0) & open_
-    return out
+    return roots
 
 
 def _short(hashes: np.ndarray) -> bytes:
@@ -141,7 +145,7 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     id of the class; a document without links is its own class.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = group_count(docs)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,45 +201,67 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
         )
 
     folder = work_dir(spark, "near-copies")
-    docs.mapInArrow(sign, SENT).groupBy("bucket").applyInArrow(meet, FOUND).write.parquet(folder)
-    found = spark.read.schema(FOUND).parquet(folder)
+    docs.mapInArrow(sign, SENT).groupBy("bucket").applyInArrow(meet, FOUND).write.parquet(f"{folder}/found")
+    found = spark.read.schema(FOUND).parquet(f"{folder}/found")
     known = found.where("hub is null").drop("hub")
-    first = known.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    # One document stands for each set.
+    first = known.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = found.where("hub is not null").select("hub", "digest").distinct()
     sizes = members.groupBy("hub").agg((F.floor((F.count("*") + 1) / BLOCK) + 1).cast("int").alias("blocks"))
     members = members.unionByName(members.select("hub", F.col("hub").alias("digest")).distinct())
-    # One document stands for each set that has to be compared.
-    wanted = members.select("digest").distinct().join(first, "digest").select(F.col("first").alias("doc_id"))
-    marks = _marks(wanted)
+    members.join(sizes, "hub").join(first, "digest").write.parquet(f"{folder}/members")
+    members = spark.read.schema("digest bigint, hub bigint, blocks int, first bigint").parquet(f"{folder}/members")
 
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(marks[batch.column("place").to_numpy()]))
-            for texts in chunks(batch.column("text")):
-                elements, bounds, digests = shingle_sets(texts, shingle)
-                packed = [_short(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(packed, pa.binary())], ["digest", "elements"])
+    def with_sets(placed: DataFrame) -> DataFrame:
+        """Add its elements to each set, from the text of the document that stands for it."""
+        marks = _marks(placed.select(F.col("first").alias("doc_id")).distinct())
+
+        def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(marks[batch.column("place").to_numpy()]))
+                for texts in chunks(batch.column("text")):
+                    elements, bounds, digests = shingle_sets(texts, shingle)
+                    packed = [_short(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                    ids = batch.column("doc_id").slice(texts.first, len(texts))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(digests), pa.array(packed, pa.binary())], ["first", "digest", "elements"])
 
-    known_ids = docs.where("doc_id is not null").select("text", _place().alias("place"))
-    sets = known_ids.mapInArrow(read_sets, "digest bigint, elements binary")
+        known_ids = docs.where("doc_id is not null").select("doc_id", "text", _place().alias("place"))
+        return placed.join(known_ids.mapInArrow(read_sets, "first bigint, digest bigint, elements binary"), ["first", "digest"])
 
     def compare(table: pa.Table) -> pa.Table:
+        """Links between the documents of a block; with more blocks to come also the sets that none connects with the hub."""
         digests, at = np.unique(table.column("digest").to_numpy(), return_index=True)
-        elements = table.column("elements")
-        links = _spanning_links(digests, [_long(elements[int(i)].as_py()) for i in at], percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
-    links = (
-        members.join(sizes, "hub")
-        .withColumn("own", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("hub", "digest", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
-        .join(sets, "digest")
-        .groupBy("hub", "p", "q")
-        .applyInArrow(compare, "a bigint, b bigint")
-    )
-    links = links.join(first.toDF("a", "left"), "a").join(first.toDF("b", "right"), "b").select("left", "right")
+        ids, elements = table.column("first").to_numpy()[at], table.column("elements")
+        roots = _roots([_long(elements[int(i)].as_py()) for i in at], percent)
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        hub = table.column("hub")[0].as_py()
+        final = table.column("blocks")[0].as_py() == 1 or "q" in table.column_names
+        apart = digests[:0] if final else digests[~np.isin(roots, roots[digests == hub])]
+        gap, more = pa.nulls(len(apart), pa.int64()), pa.nulls(len(linked), pa.int64())
+        columns = [[pa.array(ids[roots[linked]]), gap], [pa.array(ids[linked]), gap], [more, pa.array(np.full(len(apart), hub))], [more, pa.array(apart)]]
+        return pa.table([pa.chunked_array(c, pa.int64()) for c in columns], ["left", "right", "hub", "apart"])
+
+    def all_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("digest"), F.col(count)).cast("int")
+
+    is_hub = F.col("hub") == F.col("digest")
+    placed = members.where(~is_hub).withColumn("p", one_of("blocks")).unionByName(members.where(is_hub).withColumn("p", all_of("blocks")))
+    with_sets(placed).groupBy("hub", "p").applyInArrow(compare, COMPARED).write.parquet(f"{folder}/compared-0")
+    compared = spark.read.schema(COMPARED).parquet(f"{folder}/compared-0")
+    links = compared.where("left is not null").select("left", "right")
+    # Sets apart from the hub may link with sets of other blocks.
+    apart = compared.where("apart is not null").select("hub", F.col("apart").alias("digest"))
+    apart = apart.join(members, ["hub", "digest"])
+    if not apart.isEmpty():
+        turns = apart.groupBy("hub").agg((F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("turns"))
+        others = members.join(turns, "hub").withColumn("p", one_of("blocks")).withColumn("q", all_of("turns"))
+        apart = apart.join(turns, "hub").withColumn("q", one_of("turns")).withColumn("p", all_of("blocks"))
+        with_sets(apart.unionByName(others)).groupBy("hub", "p", "q").applyInArrow(compare, COMPARED).write.parquet(f"{folder}/compared-1")
+        more = spark.read.schema(COMPARED).parquet(f"{folder}/compared-1")
+        links = links.unionByName(more.where("left is not null").select("left", "right"))
     classes = connected_components(links).select(F.col("node").alias("first"), "component")
     classes = first.join(classes, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id"))

@@ -2,11 +2,14 @@
 
 Sets are grouped into bands of similar size. Within a band, two sets whose
 Jaccard similarity reaches the threshold differ in a bounded number K of
-elements. The element domain is dealt by hash into more than K parts, so the
-two sets agree exactly on at least one part, and a hash of a set's elements in
-that part is a signature both have. A part that is nearly empty would match
-unrelated sets; such parts are left out, and a set with so many of them that
-the guarantee could fail is dealt again by another hash.
+elements. The element domain is dealt by hash into more than K / 2 partitions,
+so in at least one of them the two sets differ in one element at most. Each
+partition has three parts, and every subset of two of them gives a signature,
+a hash of the set's elements there: one element can spoil only two of the
+three subsets. A signature thus covers more elements than a part that no
+difference may touch, and matches fewer unrelated sets. A subset that is nearly
+empty would match many; such subsets are left out, and a set with so many of
+them that the guarantee could fail is dealt again by another hash.
 """
 
 from __future__ import annotations
@@ -18,16 +21,17 @@ import numpy as np
 from fraudlens.llm.text import mix, ragged
 
 BAND_RATIO = 1.3
-SPARE = 0.2  # further parts, as a share of K, so that thin parts can be left out
-DEALS = 6  # after so many deals every part counts, however thin
+PARTS = 3  # of a partition; its subsets are those that leave one part out
+SPARE = 0.2  # further partitions, as a share of those needed, so that thin subsets can be left out
+DEALS = 6  # after so many deals every subset counts, however thin
 
 
 @cache
 def bands(percent: int, largest: int) -> np.ndarray:
-    """Rows (smallest size, largest size, K, parts, least), rising, up to sets of ``largest`` elements.
+    """Rows (smallest size, largest size, K, partitions, least), rising, up to sets of ``largest`` elements.
 
-    Parts with fewer than ``least`` elements give no signature. That is 2 where the
-    band's smallest sets have few parts so thin, and else 1.
+    Subsets with fewer than ``least`` elements give no signature. That is 2 where the
+    band's smallest sets have few partitions with so thin a subset, and else 1.
 
     ``percent`` is the Jaccard threshold. Sets that would have to be equal to
     reach it are in no band.
@@ -37,10 +41,11 @@ def bands(percent: int, largest: int) -> np.ndarray:
         high = max(low, int(low * BAND_RATIO))
         differ = high * (100 - percent) // percent
         if differ:
-            parts = differ + 1 + int(np.ceil(SPARE * differ))
-            mean = low / parts
-            thin = parts * (1 + mean) * np.exp(-mean)
-            out.append((low, high, differ, parts, 2 if thin < 0.7 * (parts - differ) else 1))
+            spoilt = differ // 2
+            partitions = spoilt + 1 + int(np.ceil(SPARE * spoilt))
+            mean = low * (PARTS - 1) / (PARTS * partitions)
+            thin = PARTS * partitions * (1 + mean) * np.exp(-mean)
+            out.append((low, high, differ, partitions, 2 if thin < 0.7 * (partitions - spoilt) else 1))
         low = high + 1
     return np.array(out or [(1 << 60, 1 << 60, 1, 2, 1)], dtype=np.int64)
 
@@ -67,7 +72,8 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     for deal in range(DEALS):
         if not len(owner):
             break
-        parts, differ = table[band, 3], table[band, 2]
+        partitions, spoilt = table[band, 3], table[band, 2] // 2
+        parts = partitions * PARTS
         first = np.cumsum(parts) - parts
         count = sizes[owner]
         e = elements[ragged(bounds[owner], count)]
@@ -80,16 +86,18 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         content = np.zeros(total, np.uint64)
         full = np.flatnonzero(held)
         content[full] = np.add.reduceat(mix(dealt, np.uint64(77))[order], (np.cumsum(held) - held)[full])
-        line = np.repeat(np.arange(len(owner)), parts)
-        place = (np.arange(total) - np.repeat(first, parts)).astype(np.uint64)
-        thin = held < np.repeat(table[band, 4], parts)
-        last = deal == DEALS - 1
-        use = slice(None) if last else ~thin
-        label = (np.uint64(deal) << np.uint64(56)) | (band[line].astype(np.uint64) << np.uint64(40)) | place
+        # What a partition holds without one of its parts, for each of them.
+        held, content = held.reshape(-1, PARTS), content.reshape(-1, PARTS)
+        held, content = held.sum(axis=1, keepdims=True) - held, content.sum(axis=1, keepdims=True) - content
+        line = np.repeat(np.arange(len(owner)), partitions)
+        place = np.arange(total).reshape(-1, PARTS) - first[line][:, None]
+        thin = held < table[band, 4][line][:, None]
+        use = np.ones_like(thin) if deal == DEALS - 1 else ~thin
+        label = (np.uint64(deal) << np.uint64(56)) | (band[line].astype(np.uint64) << np.uint64(40))[:, None] | place.astype(np.uint64)
         found.append(mix(content, label)[use])
-        whose.append(owner[line][use])
-        # At least parts - K parts agree; if not more than so many are thin, a full one may be missing.
-        again = np.bincount(line[thin], minlength=len(owner)) >= parts - differ
+        whose.append(np.broadcast_to(owner[line][:, None], use.shape)[use])
+        # In all but K / 2 partitions a subset agrees; if not more than so many have a thin one, a full one may be missing.
+        again = np.bincount(line[thin.any(axis=1)], minlength=len(owner)) >= partitions - spoilt
         owner, band = owner[again], band[again]
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)

@@ -222,6 +222,39 @@ def test_repeated_words_alone_reject_a_document(spark):
     assert not out[100].base_failed and not out[100].kept
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_verdicts_change_smoothly_with_the_size_of_a_source(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(outliers, "MOST_GROUPS", 0)
+    rng = random.Random(3)
+    word = lambda least, most: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(least, most)))
+    common = [" ".join(word(2, 9) for _ in range(100)) for _ in range(300)]
+    # A clean source of its own style: short words and many commas.
+    style = [" ".join(word(1, 4) + rng.choice(["", ","]) for _ in range(100)) for _ in range(54)]
+    distances = []
+    for size in (46, 54):
+        rows = [(i, t, "en", "web") for i, t in enumerate(common)] + [(1000 + i, t, "en", "chat") for i, t in enumerate(style[:size])]
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        out = {r.doc_id: r for r in outliers.judge(table).collect()}
+        assert len(out) == len(rows) and all(out[1000 + i].kept for i in range(size))
+        distances.append([out[1000 + i].distance for i in range(46)])
+    assert np.abs(np.subtract(*distances)).max() < 2
+    assert outliers.judge(table.limit(0)).collect() == []
+
+
+def test_a_group_of_copies_is_compared_with_its_hub_only(spark, monkeypatch):
+    rng = random.Random(5)
+    page = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(page[:390] + [f"n{i}"] + page[390:])) for i in range(300)] + [(900, " ".join(rng.sample(page, 400)))]
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
+    shipped = []
+    plain = near_copies._marks
+    monkeypatch.setattr(near_copies, "_marks", lambda ids: shipped.append(ids.count()) or plain(ids))
+    out = {r.doc_id: r.component_id for r in near_copies.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert out == {i: 0 for i in range(300)} | {900: 900}
+    assert len(shipped) == 1  # no second comparison of blocks
+
+
 def test_long_labelled_texts_teach_by_pieces_of_the_whole(spark):
     long = "".join(f"{i:08d}" for i in range(50_000))
     docs = spark.createDataFrame([(1, long), (2, "short"), (3, None)], DOCS)
