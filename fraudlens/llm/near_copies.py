@@ -161,18 +161,16 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
                 hashes, owner = hashes[once[owner]], owner[once[owner]]
                 by_set = np.argsort(owner, kind="stable")
                 hashes, owner = hashes[by_set], owner[by_set]
-                order, at = groups(((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), buckets)
-                turn = (turn + 1 + len(texts)) % buckets
                 rows = []
-                for b in range(buckets):
-                    i = order[at[b] : at[b + 1]]
-                    if len(i) or b == turn:
-                        own, counts = np.unique(owner[i], return_counts=True)
-                        rows.append({"bucket": b, "hashes": pack(hashes[i]), "sets": pack(digests[own]), "counts": pack(counts)})
-                    if b == turn:
-                        known = np.array(ids.is_valid())
-                        plain = ids.fill_null(0).to_numpy()
-                        rows[-1] |= {"docs": pack(plain), "sizes": pack(np.where(known, np.diff(bounds), -1 - np.diff(bounds))), "digests": pack(digests)}
+                turn = (turn + 1 + len(texts)) % buckets
+                # The documents themselves travel in a row of their own, to each group in turn.
+                none = np.zeros(0, np.int64)
+                for b, i in [*groups(((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), buckets), (turn, none)]:
+                    own, counts = np.unique(owner[i], return_counts=True)
+                    rows.append({"bucket": b, "hashes": pack(hashes[i]), "sets": pack(digests[own]), "counts": pack(counts)})
+                known = np.array(ids.is_valid())
+                plain = ids.fill_null(0).to_numpy()
+                rows[-1] |= {"docs": pack(plain), "sizes": pack(np.where(known, np.diff(bounds), -1 - np.diff(bounds))), "digests": pack(digests)}
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("hashes", "sets", "counts", "docs", "sizes", "digests"))])

@@ -44,10 +44,12 @@ def unpack_rising(raw: bytes) -> np.ndarray:
     return np.cumsum(np.concatenate([[int.from_bytes(raw[:8], "little", signed=True)], unpack(raw[8:])]))
 
 
-def groups(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order that brings equal small keys together, and the bounds of each key from 0 to ``count``."""
+def groups(keys: np.ndarray, count: int) -> list[tuple[int, np.ndarray]]:
+    """The keys that occur, rising, each with the places that hold it; all are below ``count``."""
     order = np.argsort(keys.astype(np.uint16 if count <= 1 << 16 else np.int64), kind="stable")
-    return order, np.searchsorted(keys[order], np.arange(count + 1))
+    dealt = keys[order]
+    first = np.flatnonzero(np.append(True, dealt[1:] != dealt[:-1])[: len(dealt)])
+    return list(zip(dealt[first].tolist(), np.split(order, first[1:]), strict=False))
 
 
 def binaries(table: pa.Table, name: str) -> list[bytes]:
@@ -61,9 +63,10 @@ def text_bytes(docs: DataFrame) -> int:
 def in_slices(docs: DataFrame, keep: bool = False, limit: int = SLICE_BYTES) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and a ``slice`` number that deals documents into groups of about ``limit`` bytes.
 
-    With ``keep`` a struct ``rest`` holds all other columns.
+    With ``keep`` a struct ``rest`` holds all other columns. Rows without an id
+    are dealt by their text.
     """
     count = text_bytes(docs) // limit + 1
-    key = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    key = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(count)).cast("int")
     rest = [F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c not in ("doc_id", "text"))).alias("rest")] if keep else []
     return docs.select("doc_id", "text", key.alias("slice"), *rest), count

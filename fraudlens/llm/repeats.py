@@ -101,8 +101,7 @@ def _places(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _send(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int, own: int) -> pa.Table:
     """One row per bucket of hashes, with the document and word place of each."""
     bucket = ((hashes >> np.uint64(42)) % np.uint64(buckets)).astype(np.int64)
-    order, bounds = groups(bucket, buckets)
-    rows = [(b, order[bounds[b] : bounds[b + 1]]) for b in range(buckets) if bounds[b] < bounds[b + 1]]
+    rows = groups(bucket, buckets)
     return pa.table(
         {
             "bucket": pa.array([b for b, _ in rows], pa.int32()),

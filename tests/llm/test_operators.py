@@ -12,12 +12,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fraudlens.llm import bpe, jobs, learning, near_copies, outliers, packing, repeats, toxicity, warc
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.compression_quality import fit, score_quality
 from fraudlens.llm.fingerprints import fingerprint, likeness
+from fraudlens.llm.packed import groups, in_slices
 from fraudlens.llm.similar_sets import signatures
 from fraudlens.llm.url_rules import Rule, judge_urls
 
@@ -181,8 +183,6 @@ def test_cuts_cost_least():
 
 def test_fingerprints_estimate_similarity(spark, docs):
     pairs = docs.selectExpr("doc_id", "text a", "concat(text, ' ', text, ' new words at the end') b")
-    from pyspark.sql import functions as F
-
     out = pairs.select("a", "b", fingerprint(F.col("a")).alias("x"), fingerprint(F.col("b")).alias("y")).withColumn("near", likeness(F.col("x"), F.col("y")))
     shingles = lambda t: {tuple(w[i : i + 5]) for w in [(t or "").split()] for i in range(max(1, len(w) - 4))}
     rows = out.collect()
@@ -345,3 +345,60 @@ def test_warc_round_trip(spark, tmp_path):
     want = [(i, len((h or "").encode()), hashlib.sha256((h or "").encode()).hexdigest(), "revisit" if i in (3, 5) else "response", 2 if i in (3, 5) else None) for i, _, h in rows]
     assert collected(warc.catalogue(records, str(tmp_path / "catalogue"))) == sorted(want, key=str)
     assert warc.read_records(index.where("page_id = 8"), folder).count() == 1
+
+
+def test_only_groups_that_occur_are_visited():
+    found = groups(np.array([900_000, 3, 900_000, 0]), 1_000_000)
+    assert [(k, at.tolist()) for k, at in found] == [(0, [3]), (3, [1]), (900_000, [0, 2])]
+    assert groups(np.zeros(0, np.int64), 10) == []
+
+
+def test_rows_without_an_id_are_spread(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(None, f"{passage} {i}") for i in range(40)]
+    table = spark.createDataFrame([*rows, (7, passage)], DOCS)
+    sliced, count = in_slices(table, limit=1000)
+    assert count > 5 and sliced.where("doc_id is null").select("slice").distinct().count() > 5
+    assert {(r.doc_id, r.n_removed) for r in repeats.remove_repeats(table).collect()} == {(7, 0), (None, 60)}
+
+
+@pytest.fixture(scope="module")
+def long_docs(spark):
+    """Two texts of over 3 MB that differ in one word, a short one with a passage of theirs, one repeated row, and columns named like the operators' own."""
+    words = [f"word{i * 7919 % 1_000_003}" for i in range(330_000)]
+    first = " ".join(words)
+    second = " ".join([*words[:200_000], "other", *words[200_001:]])
+    passage = " ".join(words[329_900:329_960])
+    assert len(first) > 3 << 20
+    rows = [(1, first), (2, second), (3, f"{passage} end"), (4, "short text"), (4, "short text"), (5, None)]
+    extra = [f"'own' as {c}" for c in ("slice", "rest", "score", "n_words", "hash", "bucket", "digest", "place", "ids", "n", "kept", "_group")]
+    return spark.createDataFrame(rows, DOCS).selectExpr("*", "'en' lang", "'web' source", *extra)
+
+
+def test_long_texts_near_copies_and_repeats(long_docs):
+    classes = {(r.doc_id, r.component_id) for r in near_copies.near_copies(long_docs).collect()}
+    assert classes == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)}
+    removed = collected(repeats.remove_repeats(long_docs).select("doc_id", "n_words", "n_removed"))
+    assert removed == [(1, 330_000, 0), (2, 330_000, 329_999), (3, 61, 60), (4, 2, 0), (4, 2, 0), (5, 0, 0)]
+
+
+def test_long_texts_counts_and_fingerprints(long_docs):
+    judged = collected(outliers.judge(long_docs).select("doc_id", "n_words", "base_failed"))
+    assert judged == [(1, 330_000, False), (2, 330_000, False), (3, 61, False), (4, 2, True), (4, 2, True), (5, 0, True)]
+    prints = {r.doc_id: r.f for r in long_docs.select("doc_id", fingerprint(F.coalesce("text", F.lit(""))).alias("f")).collect()}
+    pair = long_docs.sparkSession.createDataFrame([(prints[1], prints[2], prints[4])], "a string, b string, c string")
+    near, far = pair.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).first()
+    assert near > 0.95 and far < 0.2
+
+
+def test_long_texts_survive_encoding(long_docs):
+    vocabulary = jobs.tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(vocabulary)
+    library.no_padding()
+    library.no_truncation()
+    rows = bpe.decode(bpe.encode(long_docs.where("doc_id in (1, 4, 5)"), vocabulary), vocabulary).select("doc_id", "n_tokens", "text").collect()
+    texts = {r.doc_id: r.text or "" for r in long_docs.collect()}
+    assert sorted(r.doc_id for r in rows) == [1, 4, 4, 5]
+    for r in rows:
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert r.n_tokens == len(ids) and r.text == library.decode(ids, skip_special_tokens=False)
