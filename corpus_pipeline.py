@@ -38,15 +38,19 @@ def keep_normal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of every class of near copies, once; rows without an id stay."""
     stored = work_dir(spark, "classes")
-    near_copies(docs).write.parquet(f"{stored}/all")
-    classes = spark.read.parquet(f"{stored}/all").where("doc_id is not null").groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
     # Stored on their own, the few ids that matter have a size that Spark knows when it plans the joins.
-    classes.where("doc_id != component_id").select("doc_id").distinct().write.parquet(f"{stored}/copies")
-    classes.where("doc_id = component_id and n > 1").select("doc_id").write.parquet(f"{stored}/repeated")
-    copies, repeated = (spark.read.schema("doc_id bigint").parquet(f"{stored}/{name}") for name in ("copies", "repeated"))
-    single = docs.join(copies, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(once).select(docs.columns)
+    docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(f"{stored}/repeated")
+    repeated = spark.read.schema("doc_id bigint").parquet(f"{stored}/repeated").withColumn("again", F.lit(True))
+    rest = F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c not in ("doc_id", "text"))).alias("rest")
+    # Rows that share an id are known by id and text, as numbers above those of other documents.
+    by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    known = docs.select("doc_id", "text", rest).join(repeated, "doc_id", "left").withColumn("key", F.when(F.col("again"), by_text).otherwise(F.col("doc_id")))
+    classes = near_copies(known.select(F.col("key").alias("doc_id"), "text"))
+    classes.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct().write.parquet(f"{stored}/copies")
+    left = known.join(spark.read.schema("key bigint").parquet(f"{stored}/copies"), "key", "left_anti")
+    once = left.where("again").dropDuplicates(["key"])
+    kept = left.where("again is null").unionByName(once)
+    return kept.select(*(F.col(c if c in ("doc_id", "text") else f"rest.`{c}`").alias(c) for c in docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
