@@ -19,3 +19,8 @@ def test_tasks_follow_the_input(spark, sf001, monkeypatch, name):
     assert tasks > 20
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+
+
+def test_velocity_reads_each_charge_once(spark, sf001):
+    plan = jobs.card_velocity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "(RangeFrame, -" not in plan
