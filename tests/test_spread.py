@@ -24,3 +24,12 @@ def test_tasks_follow_the_input(spark, sf001, monkeypatch, name):
 def test_velocity_reads_each_charge_once(spark, sf001):
     plan = jobs.card_velocity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "(RangeFrame, -" not in plan
+
+
+def test_large_files_are_shared_out(spark, sf001, monkeypatch):
+    (table,) = jobs._t(spark, sf001, "transactions")
+    assert spread.shared_out(table, "id") is table
+    monkeypatch.setattr(spread, "TASK_BYTES", 20_000)
+    dealt = spread.shared_out(table, "id")
+    assert dealt.rdd.getNumPartitions() > table.rdd.getNumPartitions()
+    assert dealt.count() == table.count()
