@@ -6,6 +6,8 @@ import pytest
 
 from fraudlens import jobs
 from fraudlens.operators import spread
+from fraudlens.plans import restatement
+from fraudlens.session import work_dir
 
 BY_ID = [
     "fraud_rate_by_use_chip",
@@ -33,3 +35,9 @@ def test_large_files_are_shared_out(spark, sf001, monkeypatch):
     dealt = spread.shared_out(table, "id")
     assert dealt.rdd.getNumPartitions() > table.rdd.getNumPartitions()
     assert dealt.count() == table.count()
+
+
+def test_backtest_stores_only_what_the_rules_read(spark, sf001):
+    work = work_dir(spark, "backtest")
+    restatement.fraud_rule_backtest(*jobs._t(spark, sf001, "transactions", "fraud_labels", "cards"), work)
+    assert not {"zip", "errors", "merchant_city"} & set(spark.read.parquet(f"{work}/transactions").columns)
