@@ -10,6 +10,7 @@ from fraudlens.plans import restatement
 from fraudlens.session import work_dir
 
 BY_ID = [
+    "label_coverage",
     "orphan_labels",
     "fraud_rate_by_use_chip",
 ]
