@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fraudlens import jobs
 from fraudlens.operators import spread
 from fraudlens.plans import restatement
 from fraudlens.session import work_dir
+from fraudlens.sources import tables
 
 BY_ID = [
     "label_coverage",
@@ -43,3 +46,12 @@ def test_backtest_stores_only_what_the_rules_read(spark, sf001):
     work = work_dir(spark, "backtest")
     restatement.fraud_rule_backtest(*jobs._t(spark, sf001, "transactions", "fraud_labels", "cards"), work)
     assert not {"zip", "errors", "merchant_city"} & set(spark.read.parquet(f"{work}/transactions").columns)
+
+
+def test_csv_files_are_small(spark, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 10)
+    path = f"{work_dir(spark, 'csv')}/numbers.csv"
+    tables.write_csv(spark.range(95).coalesce(1), path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 10
+    assert tables.read_csv(spark, path).count() == 95
