@@ -53,5 +53,5 @@ def test_csv_files_are_small(spark, monkeypatch):
     path = f"{work_dir(spark, 'csv')}/numbers.csv"
     tables.write_csv(spark.range(95).coalesce(1), path)
     files = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(files) == 10
+    assert len(files) == 10 and all(f.endswith(".csv.gz") for f in files)
     assert tables.read_csv(spark, path).count() == 95
