@@ -8,7 +8,7 @@ import pytest
 
 from fraudlens import jobs
 from fraudlens.operators import spread
-from fraudlens.plans import restatement
+from fraudlens.plans import quality, restatement
 from fraudlens.session import work_dir
 from fraudlens.sources import tables
 
@@ -55,3 +55,10 @@ def test_csv_files_are_small(spark, monkeypatch):
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert len(files) == 10 and all(f.endswith(".csv.gz") for f in files)
     assert tables.read_csv(spark, path).count() == 95
+
+
+def test_profiles_share_out_large_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_BYTES", 20_000)
+    (table,) = jobs._t(spark, sf001, "transactions")
+    plan = quality.profile_columns(table, "t")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
