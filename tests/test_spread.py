@@ -13,6 +13,7 @@ from fraudlens.session import work_dir
 from fraudlens.sources import tables
 
 BY_ID = [
+    "fraud_rate_by_year",
     "fraud_rate_by_hour",
     "fraud_rate_by_credit_score_band",
     "fraud_rate_by_category_code",
