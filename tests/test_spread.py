@@ -8,7 +8,8 @@ import pytest
 
 from fraudlens import jobs
 from fraudlens.operators import spread
-from fraudlens.plans import quality, restatement
+from fraudlens.operators.labelled import distinct_transactions, store_distinct
+from fraudlens.plans import card_features, model, quality, restatement
 from fraudlens.session import work_dir
 from fraudlens.sources import tables
 
@@ -43,6 +44,16 @@ def test_velocity_reads_each_charge_once(spark, sf001):
     assert "(RangeFrame, -" not in plan
 
 
+def test_model_features_are_added_in_turn(spark, sf001):
+    txns, cards, users = jobs._t(spark, sf001, "transactions", "cards", "users")
+    charges = model.typed_charges(txns)
+    assert "SortAggregate" not in distinct_transactions(charges)._jdf.queryExecution().executedPlan().toString()
+    stored = store_distinct(charges, work_dir(spark, "charges"))
+    plan = model.feature_table(stored, cards, users)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning(id#") <= 2
+    assert "Union" not in card_features.card_velocity(stored)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_files_are_shared_out(spark, sf001, monkeypatch):
     (table,) = jobs._t(spark, sf001, "transactions")
     assert spread.shared_out(table, "id") is table
